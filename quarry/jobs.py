@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import retail
+from quarry.plans import fares, indicators, passengers, retail
 
 
 class Job(NamedTuple):
@@ -47,4 +47,49 @@ JOBS: dict[str, Job] = {
                        "Raw child rows whose foreign key has no parent."),
     "order_status_counts": Job(retail.order_status_counts, retail.ORDER_STATUS_COUNTS_SQL,
                                "Distribution of normalised order statuses."),
+    "energy_table_clean": Job(indicators.energy_table_clean, indicators.ENERGY_TABLE_CLEAN_SQL,
+                              "Typed energy table: preamble and footnotes cut, numbers coerced, names cleaned."),
+    "reconcile_indicators": Job(indicators.reconcile_indicators, indicators.RECONCILE_INDICATORS_SQL,
+                                "Top ranked countries joined with energy figures and GDP 2006-2015."),
+    "top15_avg_gdp": Job(indicators.top15_avg_gdp, indicators.TOP15_AVG_GDP_SQL,
+                         "Average GDP 2006-2015 per reconciled country, ranked."),
+    "gdp_change_sixth": Job(indicators.gdp_change_sixth, indicators.GDP_CHANGE_SIXTH_SQL,
+                            "GDP change 2006-2015 of the country with the sixth largest average GDP."),
+    "max_self_citation_ratio": Job(indicators.max_self_citation_ratio,
+                                   indicators.MAX_SELF_CITATION_RATIO_SQL,
+                                   "Country with the highest self-citation share."),
+    "third_largest_population": Job(indicators.third_largest_population,
+                                    indicators.THIRD_LARGEST_POPULATION_SQL,
+                                    "Third most populous reconciled country (supply / supply per head)."),
+    "citable_docs_energy_corr": Job(indicators.citable_docs_energy_corr,
+                                    indicators.CITABLE_DOCS_ENERGY_CORR_SQL,
+                                    "Correlation of citable documents per head and energy per head."),
+    "region_population_stats": Job(indicators.region_population_stats,
+                                   indicators.REGION_POPULATION_STATS_SQL,
+                                   "Per region: countries and sum, mean, std of estimated population."),
+    "gdp_year_range_long": Job(indicators.gdp_year_range_long, indicators.GDP_YEAR_RANGE_LONG_SQL,
+                               "GDP 2006-2015, columns chosen from the schema, one row per year."),
+    "passenger_null_profile": Job(passengers.passenger_null_profile, passengers.PASSENGER_NULL_PROFILE_SQL,
+                                  "Per column and dataset: type, non-null count, whether nulls occur."),
+    "passenger_describe": Job(passengers.passenger_describe, passengers.PASSENGER_DESCRIBE_SQL,
+                              "Summary statistics with exact quartiles of the numeric columns."),
+    "passenger_value_counts": Job(passengers.passenger_value_counts, passengers.PASSENGER_VALUE_COUNTS_SQL,
+                                  "Frequency of each categorical value per dataset."),
+    "survival_rate_by_family_size": Job(passengers.survival_rate_by_family_size,
+                                        passengers.SURVIVAL_RATE_BY_FAMILY_SIZE_SQL,
+                                        "Survival rate by number of relatives aboard."),
+    "passenger_features": Job(passengers.passenger_features, passengers.PASSENGER_FEATURES_SQL,
+                              "Model-ready features fitted on training rows."),
+    "passenger_pair_density": Job(passengers.passenger_pair_density, passengers.PASSENGER_PAIR_DENSITY_SQL,
+                                  "Binned counts per survival class for each pair of numeric features."),
+    "passenger_feature_grid": Job(passengers.passenger_feature_grid, passengers.PASSENGER_FEATURE_GRID_SQL,
+                                  "Regular 300 x 300 grid over the padded age and fare range."),
+    "fare_cost_and_gradient": Job(fares.fare_cost_and_gradient, fares.FARE_COST_AND_GRADIENT_SQL,
+                                  "Cost and gradient of a linear fare model at fixed parameters."),
+    "fare_regression_ols": Job(fares.fare_regression_ols, None,
+                               "Least-squares fare model coefficients."),
+    "fare_regression_gd": Job(fares.fare_regression_gd, None,
+                              "Fare model fitted by full-batch gradient descent on standardized features."),
+    "fare_regression_r2": Job(fares.fare_regression_r2, None,
+                              "R^2 of the least-squares fare model on train and test rows."),
 }
