@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import fares, indicators, passengers, retail
+from quarry.plans import fares, indicators, movies, passengers, retail
 
 
 class Job(NamedTuple):
@@ -92,4 +92,21 @@ JOBS: dict[str, Job] = {
                               "Fare model fitted by full-batch gradient descent on standardized features."),
     "fare_regression_r2": Job(fares.fare_regression_r2, None,
                               "R^2 of the least-squares fare model on train and test rows."),
+    "weighted_rating_top_movies": Job(movies.weighted_rating_top_movies, movies.WEIGHTED_RATING_TOP_MOVIES_SQL,
+                                      "Top 20 movies by vote-weighted rating."),
+    "vote_count_quantiles": Job(movies.vote_count_quantiles, movies.VOTE_COUNT_QUANTILES_SQL,
+                                "Exact quantiles of vote counts."),
+    "vote_count_quantiles_approx": Job(movies.vote_count_quantiles_approx, None,
+                                       "Vote-count quantiles with bounded rank error, one pass."),
+    "movie_tfidf_vocabulary": Job(movies.movie_tfidf_vocabulary, movies.MOVIE_TFIDF_VOCABULARY_SQL,
+                                  "Overview vocabulary with document frequency and smoothed idf."),
+    "movie_tfidf_vectors": Job(movies.movie_tfidf_vectors, movies.MOVIE_TFIDF_VECTORS_SQL,
+                               "Unit-length TF-IDF vector per movie as sparse rows."),
+    "similar_movie_pairs": Job(movies.similar_movie_pairs, movies.SIMILAR_MOVIE_PAIRS_SQL,
+                               "All movie pairs with overview cosine similarity >= 0.5."),
+    "movie_recommendations": Job(movies.movie_recommendations, movies.MOVIE_RECOMMENDATIONS_SQL,
+                                 "Ten most similar movies for every movie."),
+    "recommend_for_title": Job(movies.recommend_for_title, movies.RECOMMEND_FOR_TITLE_SQL,
+                               "Ten most similar movies to one title."),
+    "movie_sample": Job(movies.movie_sample, None, "A few random movies, repeatable by seed."),
 }

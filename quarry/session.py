@@ -50,3 +50,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for tables a job writes to cut lineage."""
     return os.path.join(ensure_checkpoint_dir(spark), name)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the checkpoint folder and cut its lineage (survives executor loss)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
