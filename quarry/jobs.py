@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import fares, indicators, movies, passengers, retail
+from quarry.plans import fares, indicators, movies, passengers, retail, reviews
 
 
 class Job(NamedTuple):
@@ -109,4 +109,13 @@ JOBS: dict[str, Job] = {
     "recommend_for_title": Job(movies.recommend_for_title, movies.RECOMMEND_FOR_TITLE_SQL,
                                "Ten most similar movies to one title."),
     "movie_sample": Job(movies.movie_sample, None, "A few random movies, repeatable by seed."),
+    "review_corpus": Job(reviews.review_corpus, None,
+                         "Polarity snippet lines decoded and split into labelled pieces."),
+    "review_split": Job(reviews.review_split, None, "Seeded stratified train/test split of the pieces."),
+    "review_term_stats": Job(reviews.review_term_stats, None,
+                             "Review vocabulary (min document frequency 2) with smoothed idf."),
+    "review_extreme_terms": Job(reviews.review_extreme_terms, None,
+                                "Ten least and ten most distinctive terms by highest TF-IDF weight."),
+    "sentiment_tfidf_logistic": Job(reviews.sentiment_tfidf_logistic, None,
+                                    "TF-IDF logistic sentiment classifier with holdout metrics."),
 }
