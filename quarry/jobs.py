@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import fares, indicators, movies, passengers, retail, reviews
+from quarry.plans import fares, glyphs, indicators, movies, passengers, retail, reviews
 
 
 class Job(NamedTuple):
@@ -118,4 +118,21 @@ JOBS: dict[str, Job] = {
                                 "Ten least and ten most distinctive terms by highest TF-IDF weight."),
     "sentiment_tfidf_logistic": Job(reviews.sentiment_tfidf_logistic, None,
                                     "TF-IDF logistic sentiment classifier with holdout metrics."),
+    "glyph_clean": Job(glyphs.glyph_clean, glyphs.GLYPH_CLEAN_SQL,
+                       "Valid letter images with pixels scaled to [0, 1]."),
+    "glyph_quarantine": Job(glyphs.glyph_quarantine, None,
+                            "Invalid letter images with the first rule they fail."),
+    "glyph_split": Job(glyphs.glyph_split, None, "Seeded exact 80/20 split of valid images."),
+    "glyph_batches": Job(glyphs.glyph_batches, None,
+                         "Shuffled mini-batches of 32 training images for each of ten epochs."),
+    "glyph_mlp_adam": Job(glyphs.glyph_mlp_adam, None,
+                          "Two-hidden-layer network trained with Adam; per-epoch loss and accuracy."),
+    "glyph_mlp_lbfgs": Job(glyphs.glyph_mlp_lbfgs, None,
+                           "Full-batch L-BFGS network with strong L2; train and test accuracy."),
+    "glyph_logistic_multiclass": Job(glyphs.glyph_logistic_multiclass, None,
+                                     "Softmax regression over pixels; train and test accuracy."),
+    "glyph_confusion_matrix": Job(glyphs.glyph_confusion_matrix, None,
+                                  "Actual versus predicted letters on test images, all 676 cells."),
+    "glyph_prediction_sample": Job(glyphs.glyph_prediction_sample, None,
+                                   "Fifteen random test images with true and predicted letters."),
 }

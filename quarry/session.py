@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,28 @@ def checkpointed(df):
     """Materialise ``df`` in the checkpoint folder and cut its lineage (survives executor loss)."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``quarry`` importable in Python workers (as ``--py-files`` would), once per application.
+
+    Jobs that run Python in tasks (Arrow-batched UDFs, ``mapInPandas``) pickle functions of this
+    package by reference, so workers must be able to import it. The package is zipped on the driver and
+    added with ``addPyFile``, which distributes it to every executor."""
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="quarry-pkg-"), "quarry.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("quarry", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.session import ship_package
+
 # Names of the file-order columns added by ``with_position``; order by both, in this order.
 POSITION_COLUMNS = ("_src_file", "_src_row")
 
@@ -34,6 +36,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, with_position: bool = False,
                schema: str | StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir``; optionally with its file order and a declared schema."""
+    ship_package(spark)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
