@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import fares, glyphs, indicators, movies, passengers, retail, reviews
+from quarry.plans import fares, glyphs, indicators, movies, passengers, retail, reviews, survival
 
 
 class Job(NamedTuple):
@@ -135,4 +135,22 @@ JOBS: dict[str, Job] = {
                                   "Actual versus predicted letters on test images, all 676 cells."),
     "glyph_prediction_sample": Job(glyphs.glyph_prediction_sample, None,
                                    "Fifteen random test images with true and predicted letters."),
+    "survival_logistic": Job(survival.survival_logistic, None,
+                             "L2 logistic survival model with holdout accuracy, precision, recall, F1."),
+    "survival_confusion_matrix": Job(survival.survival_confusion_matrix, None,
+                                     "Holdout actual versus predicted survival, zero cells included."),
+    "survival_gradient_boosting": Job(survival.survival_gradient_boosting, None,
+                                      "Stochastic gradient-boosted trees scored on a holdout."),
+    "survival_newton_boosting": Job(survival.survival_newton_boosting, None,
+                                    "Second-order boosted trees scored on a holdout."),
+    "survival_tree_nodes": Job(survival.survival_tree_nodes, None,
+                               "Depth-3 entropy tree as a node table with class counts."),
+    "survival_feature_importances": Job(survival.survival_feature_importances, None,
+                                        "Impurity importance per feature in a 300-tree forest."),
+    "survival_grid_search": Job(survival.survival_grid_search, None,
+                                "Forest size and depth chosen by 5-fold cross-validated accuracy."),
+    "survival_cross_val": Job(survival.survival_cross_val, None,
+                              "Five-fold stratified cross-validated accuracy of a scaled logistic model."),
+    "survival_score_grid": Job(survival.survival_score_grid, None,
+                               "Logistic decision margin over the age-fare grid, raw and scaled."),
 }

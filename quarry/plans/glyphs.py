@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import mlp
 from quarry.operators.classify import confusion_counts
 from quarry.operators.splits import assign_batches, exact_split, seeded_key
+from quarry.session import compact
 from quarry.sources.tables import read_table
 
 N_PIXELS = 784
@@ -95,9 +96,9 @@ class _Prepared:
     """Cleaned, split glyphs cached for training and scoring."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        split = split_glyphs(read_clean(spark, data_dir)).cache()
-        self.train = split.where(F.col("split") == "train")
-        self.test = split.where(F.col("split") == "test")
+        split = split_glyphs(read_clean(spark, data_dir))
+        self.train = compact(split.where(F.col("split") == "train"))
+        self.test = compact(split.where(F.col("split") == "test"))
         self.n_train = self.train.count()
         self.n_test = self.test.count()
 
@@ -172,7 +173,7 @@ def glyph_mlp_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     for r in stats:
         mean[r["i"]] = r["m"]
         scale[r["i"]] = 1.0 / r["s"] if r["s"] else 0.0
-    train = prep.train.cache()
+    train = prep.train
     vec = mlp.fit_lbfgs(train, LBFGS_SIZES, "pixels", "label", LBFGS_ALPHA, LBFGS_MAX_ITER, MODEL_SEED,
                         mean=mean, scale=scale)
     _, _, tr_acc = mlp.evaluate(prep.train, vec, LBFGS_SIZES, "pixels", "label", mean, scale)
@@ -185,7 +186,7 @@ def glyph_logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = _Prepared(spark, data_dir)
     to_rows = lambda df: df.select(F.col("label").cast("double").alias("label"),
                                    array_to_vector("pixels").alias("features"))
-    train = to_rows(prep.train).cache()
+    train = compact(to_rows(prep.train))
     lr = LogisticRegression(family="multinomial", regParam=1.0 / (LOGISTIC_C * max(prep.n_train, 1)),
                             elasticNetParam=0.0, standardization=False, maxIter=LOGISTIC_MAX_ITER)
     model = lr.fit(train)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators.classify import binary_metrics_row
 from quarry.operators.splits import exact_split
 from quarry.operators.tfidf import term_counts, tfidf_vectors, vocabulary
+from quarry.session import compact
 from quarry.sources.tables import read_table
 
 # Line boundaries that split a decoded line into pieces (the universal-newline set).
@@ -140,7 +141,7 @@ def fit_tfidf_logistic(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEE
             "doc", F.col("label").cast("double").alias("label"),
             F.coalesce(F.col("features"), zero).alias("features"))
 
-    train_f = featurize(train).cache()
+    train_f = compact(featurize(train))
     n_train = train_f.count()
     lr = LogisticRegression(regParam=1.0 / (LOGISTIC_C * max(n_train, 1)), elasticNetParam=0.0,
                             standardization=False, maxIter=200, tol=1e-8)

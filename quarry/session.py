@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     """A session for local runs and tests; on a cluster, use the cluster's own session."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -82,3 +83,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("quarry", os.path.relpath(full, root)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+ROWS_PER_PARTITION = 200_000
+
+
+def compact(df, rows_per_partition: int = ROWS_PER_PARTITION):
+    """Cache ``df`` in ceil(rows / rows_per_partition) partitions.
+
+    Iterative fits (MLlib optimisers, boosting rounds) run one Spark job per iteration over the same
+    frame; matching the partition count to the data size keeps per-task overhead proportional to the
+    work, for a small frame and for a large one alike."""
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    shaped = df.coalesce(parts) if parts < current else df.repartition(parts) if parts > current else df
+    return shaped.cache()
