@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import fares, glyphs, indicators, movies, passengers, retail, reviews, survival
+from quarry.plans import clustering, fares, glyphs, indicators, movies, passengers, retail, reviews, survival
 
 
 class Job(NamedTuple):
@@ -153,4 +153,16 @@ JOBS: dict[str, Job] = {
                               "Five-fold stratified cross-validated accuracy of a scaled logistic model."),
     "survival_score_grid": Job(survival.survival_score_grid, None,
                                "Logistic decision margin over the age-fare grid, raw and scaled."),
+    "kmeans_one_step": Job(clustering.kmeans_one_step, clustering.KMEANS_ONE_STEP_SQL,
+                           "One k-means step from the first five points."),
+    "kmeans_lloyd": Job(clustering.kmeans_lloyd, None,
+                        "k-means from fixed centroids until the cost stops falling or 20 steps."),
+    "kmeans_best_of_n": Job(clustering.kmeans_best_of_n, None,
+                            "Best of 100 seeded k-means restarts, one consistent run."),
+    "kmeans_fit": Job(clustering.kmeans_fit, None, "Seeded k-means labels of passengers, five clusters."),
+    "elbow_curve": Job(clustering.elbow_curve, None, "Within-cluster squared distance for k = 1..10."),
+    "customer_segments": Job(clustering.customer_segments, None,
+                             "Five k-means customer segments by order count and spend."),
+    "dbscan_points": Job(clustering.dbscan_points, None, "Density clusters of passengers by age and fare."),
+    "dbscan_summary": Job(clustering.dbscan_summary, None, "Counts of clusters, noise, core and border points."),
 }

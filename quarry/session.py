@@ -20,11 +20,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "quarry",
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session for local runs and tests; on a cluster, use the cluster's own session."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -55,9 +56,16 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df):
-    """Materialise ``df`` in the checkpoint folder and cut its lineage (survives executor loss)."""
+    """Materialise ``df`` in the checkpoint folder and cut its lineage (survives executor loss).
+
+    The frame is persisted first: writing a reliable checkpoint is a second job over the same data, which
+    would otherwise compute the frame again."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 _SHIPPED: set[str] = set()
