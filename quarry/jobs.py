@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import clustering, fares, glyphs, indicators, movies, passengers, retail, reviews, survival
+from quarry.plans import clustering, fares, glyphs, images, indicators, movies, passengers, retail, reviews, survival
 
 
 class Job(NamedTuple):
@@ -165,4 +165,16 @@ JOBS: dict[str, Job] = {
                              "Five k-means customer segments by order count and spend."),
     "dbscan_points": Job(clustering.dbscan_points, None, "Density clusters of passengers by age and fare."),
     "dbscan_summary": Job(clustering.dbscan_summary, None, "Counts of clusters, noise, core and border points."),
+    "list_image_members": Job(images.list_image_members, images.LIST_IMAGE_MEMBERS_SQL,
+                              "File members of uploaded archives with their sizes."),
+    "person_detections": Job(images.person_detections, images.PERSON_DETECTIONS_SQL,
+                             "Logged person boxes above the confidence threshold."),
+    "images_with_people": Job(images.images_with_people, images.IMAGES_WITH_PEOPLE_SQL,
+                              "Images with at least one confident person, with the count."),
+    "detection_annotations": Job(images.detection_annotations, images.DETECTION_ANNOTATIONS_SQL,
+                                 "Integer corners, caption and caption anchor per kept person box."),
+    "detect_archives": Job(images.detect_archives, images.DETECT_ARCHIVES_SQL,
+                           "Whole upload job: output archives and the manifest of kept images."),
+    "pack_result_archives": Job(images.pack_result_archives, None,
+                                "One ZIP per upload with its matching images, verified by reading back."),
 }
