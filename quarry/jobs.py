@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import clustering, fares, glyphs, images, indicators, movies, passengers, retail, reviews, survival
+from quarry.streaming import shop as shop_streams
+from quarry.streaming import uploads as upload_streams
 
 
 class Job(NamedTuple):
@@ -177,4 +179,12 @@ JOBS: dict[str, Job] = {
                            "Whole upload job: output archives and the manifest of kept images."),
     "pack_result_archives": Job(images.pack_result_archives, None,
                                 "One ZIP per upload with its matching images, verified by reading back."),
+    "retail_etl_load": Job(retail.retail_etl_load, None,
+                           "Clean the shop exports, build the summaries, replace seven tables."),
+    "order_items_stream_clean": Job(shop_streams.order_items_stream_clean, retail.CLEAN_ORDER_ITEMS_SQL,
+                                    "Order lines cleaned as they stream in, each accepted line once."),
+    "daily_orders_stream": Job(shop_streams.daily_orders_stream, retail.DAILY_ORDERS_SUMMARY_SQL,
+                               "Daily summary kept current while orders and lines stream in."),
+    "people_per_archive_stream": Job(upload_streams.people_per_archive_stream, None,
+                                     "Running per-archive counts of members, images with people, people."),
 }

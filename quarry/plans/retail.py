@@ -514,3 +514,40 @@ SELECT 'order_items', order_item_id, 'product', product_id
 FROM raw_order_items
 WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM raw_products WHERE product_id IS NOT NULL)
 """
+
+
+# ------------------------------------------------------------------------------------------ load job
+LOAD_TABLES = ("customers", "orders", "products", "order_items", "customer_orders", "product_sales",
+               "daily_orders")
+
+
+def retail_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read the raw exports with declared schemas, clean them, build the three summaries, and replace the
+    seven output tables under ``out_dir`` (default: a folder of the shared checkpoint storage).
+
+    The cleaned tables are written first and the summaries are built from what was written, so the
+    cleaning runs once and each summary reads a short lineage. Every table is written in overwrite mode,
+    so a rerun (also after a stop part-way) replaces each table completely. Returns the rows written per
+    table, counted from the written tables."""
+    import os
+    import uuid
+
+    from quarry.session import scratch_dir
+
+    out = out_dir or scratch_dir(spark, f"retail_load/{uuid.uuid4().hex}")
+    t = ShopTables(spark, data_dir)
+    path = {name: os.path.join(out, name) for name in LOAD_TABLES}
+    for name, df in (("customers", t.customers), ("orders", t.orders), ("products", t.products),
+                     ("order_items", t.order_items)):
+        df.write.mode("overwrite").parquet(path[name])
+    read = {name: spark.read.parquet(path[name]) for name in ("customers", "orders", "products", "order_items")}
+    summaries = {
+        "customer_orders": customer_order_summary_df(read["orders"], read["customers"], read["order_items"],
+                                                     read["products"]),
+        "product_sales": product_sales_summary_df(read["orders"], read["order_items"], read["products"]),
+        "daily_orders": daily_orders_summary_df(read["orders"], read["order_items"], read["products"]),
+    }
+    for name, df in summaries.items():
+        df.write.mode("overwrite").parquet(path[name])
+    counts = [(name, spark.read.parquet(path[name]).count()) for name in LOAD_TABLES]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
