@@ -187,4 +187,14 @@ JOBS: dict[str, Job] = {
                                "Daily summary kept current while orders and lines stream in."),
     "people_per_archive_stream": Job(upload_streams.people_per_archive_stream, None,
                                      "Running per-archive counts of members, images with people, people."),
+    "similar_movie_pairs_approx": Job(movies.similar_movie_pairs_approx, None,
+                                      "Similar movie pairs from a bounded rare-term prefix; exact scores."),
+    "review_token_encoding": Job(reviews.review_token_encoding, None,
+                                 "Subword ids and attention mask per snippet, cut or padded to 128."),
+    "review_batch_inference": Job(reviews.review_batch_inference, None,
+                                  "Every snippet (first 512 characters) scored by a supplied text model."),
+    "sentiment_model_comparison": Job(reviews.sentiment_model_comparison, None,
+                                      "Side-by-side test metrics and row counts of the sentiment models."),
+    "batch_detect": Job(images.batch_detect, None,
+                        "Every uploaded member through a supplied detector: boxes or an error per member."),
 }
