@@ -142,8 +142,16 @@ def fit_newton_boosting(df: DataFrame, features: Sequence[str], label: str, n_tr
                         best = (gain[b], f, b)
                 if best is None or best[0] <= 0:
                     tree.leaves[node] = -g_tot / (h_tot + reg_lambda)
-                else:
-                    tree.splits[node] = (best[1], best[2])
+                    continue
+                tree.splits[node] = (best[1], best[2])
+                if level == max_depth - 1:
+                    # The children are leaves: their sums come from this histogram, no further pass.
+                    f, b = best[1], best[2]
+                    gl, hl = hist[j, f, : b + 1, 0].sum(), hist[j, f, : b + 1, 1].sum()
+                    tree.leaves[2 * node + 1] = -gl / (hl + reg_lambda)
+                    tree.leaves[2 * node + 2] = -(g_tot - gl) / (h_tot - hl + reg_lambda)
+            if level == max_depth - 1:
+                break
             if not any(k >= first for k in tree.splits):
                 break
         model.trees.append(tree)
