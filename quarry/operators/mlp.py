@@ -182,8 +182,11 @@ def predict(df: DataFrame, vec: np.ndarray, sizes, features: str, keep: Sequence
 
 # --------------------------------------------------------------------------------------------- L-BFGS
 def fit_lbfgs(df: DataFrame, sizes, features: str, label: str, alpha: float, max_iter: int, seed: int,
-              mean=None, scale=None, history: int = 10) -> np.ndarray:
-    """Minimise mean cross-entropy + alpha / (2n) * sum of squared weights (biases unpenalised)."""
+              mean=None, scale=None, history: int = 10, grad_tol: float = 1e-4) -> np.ndarray:
+    """Minimise mean cross-entropy + alpha / (2n) * sum of squared weights (biases unpenalised).
+
+    Stops after ``max_iter`` iterations, when the largest gradient component is below ``grad_tol``, or
+    when the objective no longer changes."""
     vec = flatten(init_params(sizes, seed))
     mask = flatten([(np.ones_like(w), np.zeros_like(b)) for w, b in unflatten(vec, sizes)])
 
@@ -231,7 +234,7 @@ def fit_lbfgs(df: DataFrame, sizes, features: str, label: str, alpha: float, max
                 y_hist.pop(0)
         converged = abs(f - f_new) <= 1e-9 * max(1.0, abs(f))
         vec, f, g = new, f_new, g_new
-        if converged or np.abs(g).max() < 1e-6:
+        if converged or np.abs(g).max() < grad_tol:
             break
     return vec
 

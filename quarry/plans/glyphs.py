@@ -33,6 +33,8 @@ LBFGS_ALPHA = 5.0
 LBFGS_MAX_ITER = 200
 LOGISTIC_C = 1.0
 LOGISTIC_MAX_ITER = 2000
+# Convergence tolerance of the softmax fit (the usual default for this solver family).
+LOGISTIC_TOL = 1e-4
 SAMPLE_SIZE = 15
 MODEL_SEED = 7
 
@@ -188,7 +190,8 @@ def glyph_logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
                                    array_to_vector("pixels").alias("features"))
     train = compact(to_rows(prep.train))
     lr = LogisticRegression(family="multinomial", regParam=1.0 / (LOGISTIC_C * max(prep.n_train, 1)),
-                            elasticNetParam=0.0, standardization=False, maxIter=LOGISTIC_MAX_ITER)
+                            elasticNetParam=0.0, standardization=False, maxIter=LOGISTIC_MAX_ITER,
+                            tol=LOGISTIC_TOL)
     model = lr.fit(train)
 
     def acc(df):
