@@ -26,5 +26,5 @@ def test_delimited_with_schema_and_quotes(spark):
     with open(path, "w") as f:
         f.write('customer_id,email,country\n1,"a,b@x.com",Norway\n2,,Peru\nx,c@y.org,Chad\n')
     df = read_delimited(spark, path, "customer_id bigint, email string, country string", with_position=True)
-    rows = sorted((r["customer_id"], r["email"], r["country"]) for r in df.collect())
-    assert rows == sorted([(1, "a,b@x.com", "Norway"), (2, None, "Peru"), (None, "c@y.org", "Chad")])
+    rows = {(r["customer_id"], r["email"], r["country"]) for r in df.collect()}
+    assert rows == {(1, "a,b@x.com", "Norway"), (2, None, "Peru"), (None, "c@y.org", "Chad")}
