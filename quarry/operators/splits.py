@@ -39,6 +39,8 @@ def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Seq
     keyed = df.withColumn("_key", key.cast("long"))
     bounds = keyed.groupBy(*strata).agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"),
                                          F.count(F.lit(1)).alias("_n")).collect()
+    # A global aggregate over no rows still returns one row (of NULL bounds); drop empty strata.
+    bounds = [r for r in bounds if r["_n"]]
     if not bounds:
         return df.withColumn(rank_col, F.lit(None).cast("long"))
     total = sum(r["_n"] for r in bounds)
