@@ -137,24 +137,37 @@ def lloyd_to_fixed_point(points: DataFrame, cols, init: np.ndarray, max_steps: i
     """Lloyd iterations until the centroids no longer change (each centroid is then the mean of its
     points and every point is nearest to its own centroid). An empty cluster is re-seeded with the point
     farthest from its centroid, so no cluster stays empty while enough distinct points exist."""
-    c = init.copy()
+    return lloyd_runs_to_fixed_point(points, cols, [init], max_steps)[0]
+
+
+def lloyd_runs_to_fixed_point(points: DataFrame, cols, inits: list[np.ndarray],
+                              max_steps: int = 300) -> list[np.ndarray]:
+    """:func:`lloyd_to_fixed_point` for several runs (any k each) sharing every pass over the points."""
+    current = [c.copy() for c in inits]
+    done = [False] * len(inits)
     for _ in range(max_steps):
-        stats = step_stats(points, cols, [c])
-        new = moved(stats, 0, c)
-        empty = np.where(stats.counts[0] == 0)[0]
-        if len(empty):
-            far = stats.far[0]
-            used = 0
-            for e in empty:
-                while used < len(far) and any(np.allclose(far[used, :-1], cc) for cc in new):
-                    used += 1
-                if used < len(far):
-                    new[e] = far[used, :-1]
-                    used += 1
-        if np.array_equal(new, c):
-            return c
-        c = new
-    return c
+        active = [i for i, d in enumerate(done) if not d]
+        if not active:
+            break
+        stats = step_stats(points, cols, [current[i] for i in active])
+        for j, i in enumerate(active):
+            c = current[i]
+            new = moved(stats, j, c)
+            empty = np.where(stats.counts[j] == 0)[0]
+            if len(empty):
+                far = stats.far[j]
+                used = 0
+                for e in empty:
+                    while used < len(far) and any(np.allclose(far[used, :-1], cc) for cc in new):
+                        used += 1
+                    if used < len(far):
+                        new[e] = far[used, :-1]
+                        used += 1
+            if np.array_equal(new, c):
+                done[i] = True
+            else:
+                current[i] = new
+    return current
 
 
 def assign_column(cols: Sequence[str], centroids: np.ndarray) -> Column:

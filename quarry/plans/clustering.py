@@ -100,11 +100,12 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     points = compact(passenger_points(spark, data_dir))
-    rows = []
-    for k in ELBOW_KS:
-        centroids = fitted_kmeans(points, COLS, k)
-        stats = km.step_stats(points, COLS, [centroids])
-        rows.append((k, float(stats.cost[0])))
+    ks = list(ELBOW_KS)
+    # Every k is a separate seeded run; all runs share each pass over the points.
+    starts = [km.seeded_distinct_starts(points, COLS, k, 1, SEED)[0] for k in ks]
+    finals = km.lloyd_runs_to_fixed_point(points, COLS, starts)
+    stats = km.step_stats(points, COLS, finals)
+    rows = [(k, float(stats.cost[i])) for i, k in enumerate(ks)]
     return spark.createDataFrame(rows, "k int, inertia double")
 
 

@@ -27,6 +27,9 @@ TEST_FRACTION = 0.25
 MIN_DF = 2
 EXTREME_TERMS = 10
 LOGISTIC_C = 1.0
+# Iteration cap and convergence tolerance of the logistic fit (the usual defaults of this solver family).
+LOGISTIC_MAX_ITER = 100
+LOGISTIC_TOL = 1e-4
 
 
 def decode_utf8_dropping_invalid(binary_col: str) -> "F.Column":
@@ -122,10 +125,22 @@ def sparse_features(vectors: DataFrame, vocab: DataFrame) -> tuple[DataFrame, in
     return grouped.select("doc", to_vector("_pairs").alias("features")), size
 
 
+_TFIDF_FITS: dict = {}
+
+
 def fit_tfidf_logistic(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED):
     """Split, fit term statistics on training pieces, and fit L2 logistic regression (C = 1).
 
-    Returns (model, train rows, test rows, featurize) where rows carry doc, label and features."""
+    Returns (model, train rows, test rows, featurize) where rows carry doc, label and features. The fit
+    is kept per (data folder, seed) for the lifetime of the process, so the scoring and comparison jobs
+    reuse it."""
+    key = (data_dir, seed)
+    if key not in _TFIDF_FITS:
+        _TFIDF_FITS[key] = _fit_tfidf_logistic(spark, data_dir, seed)
+    return _TFIDF_FITS[key]
+
+
+def _fit_tfidf_logistic(spark: SparkSession, data_dir: str, seed: int):
     corpus = split_corpus(read_corpus(spark, data_dir)).cache()
     train = corpus.where(F.col("split") == "train")
     test = corpus.where(F.col("split") == "test")
@@ -144,7 +159,7 @@ def fit_tfidf_logistic(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEE
     train_f = compact(featurize(train))
     n_train = train_f.count()
     lr = LogisticRegression(regParam=1.0 / (LOGISTIC_C * max(n_train, 1)), elasticNetParam=0.0,
-                            standardization=False, maxIter=200, tol=1e-8)
+                            standardization=False, maxIter=LOGISTIC_MAX_ITER, tol=LOGISTIC_TOL)
     model = lr.fit(train_f)
     return model, train_f, featurize(test), featurize
 
