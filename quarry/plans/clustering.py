@@ -16,7 +16,7 @@ from quarry.operators.dbscan import dbscan
 from quarry.operators.stats import mean_std_pop, standard_scaled
 from quarry.plans import retail
 from quarry.plans.passengers import read_passengers
-from quarry.session import compact
+from quarry.session import checkpointed, compact
 
 COLS = ["age", "fare"]
 K = 5
@@ -125,10 +125,18 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = K) -> DataFra
 
 
 # ------------------------------------------------------------------------------------------- DBSCAN
+_DBSCAN_RESULTS: dict[str, DataFrame] = {}
+
+
 def dbscan_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = passenger_points(spark, data_dir)
-    res = dbscan(pts, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, id_col="passenger_id", x_col="age", y_col="fare")
-    return res.select(F.col("id").alias("passenger_id"), "cluster", "is_core")
+    """Per point: cluster (-1 for noise) and whether it is a core point. The labelled points are
+    checkpointed and kept per data folder for the process, so the summary reuses them."""
+    if data_dir not in _DBSCAN_RESULTS:
+        pts = passenger_points(spark, data_dir)
+        res = dbscan(pts, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, id_col="passenger_id", x_col="age", y_col="fare")
+        _DBSCAN_RESULTS[data_dir] = checkpointed(
+            res.select(F.col("id").alias("passenger_id"), "cluster", "is_core"))
+    return _DBSCAN_RESULTS[data_dir]
 
 
 def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
