@@ -32,11 +32,16 @@ def seeded_key(seed: int, cols: Sequence[str | Column], *salt: int) -> Column:
 
 
 def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Sequence[str] = (),
-                rows_per_bucket: int = ROWS_PER_BUCKET, rank_col: str = "_rank") -> DataFrame:
-    """Adds ``rank_col``: 0-based rank of each row by (key, tie_cols) within its stratum."""
+                rows_per_bucket: int = ROWS_PER_BUCKET, rank_col: str = "_rank",
+                weight_col: str | None = None) -> DataFrame:
+    """Adds ``rank_col``: 0-based rank of each row by (key, tie_cols) within its stratum.
+
+    With ``weight_col``, the rank is weighted: the sum of the weights of all rows before this one in the
+    order (an exclusive running sum), still computed per bucket with broadcast offsets."""
     strata = list(strata)
     spark = df.sparkSession
-    keyed = df.withColumn("_key", key.cast("long"))
+    keyed = df.withColumn("_key", key)
+    weight = F.col(weight_col) if weight_col else F.lit(1)
     bounds = keyed.groupBy(*strata).agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"),
                                          F.count(F.lit(1)).alias("_n")).collect()
     # A global aggregate over no rows still returns one row (of NULL bounds); drop empty strata.
@@ -58,7 +63,7 @@ def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Seq
     bucket = F.least(F.lit(n_buckets - 1),
                      F.floor((F.col("_key").cast("double") - F.col("_lo")) / width)).cast("int")
     with_bucket = keyed.withColumn("_bucket", bucket).drop("_lo", "_hi")
-    counts = with_bucket.groupBy(*strata, "_bucket").agg(F.count(F.lit(1)).alias("_c")).collect()
+    counts = with_bucket.groupBy(*strata, "_bucket").agg(F.sum(weight).alias("_c")).collect()
     offsets_rows = []
     by_stratum: dict[tuple, list] = {}
     for r in counts:
@@ -73,6 +78,9 @@ def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Seq
     w = Window.partitionBy(*strata, "_bucket").orderBy("_key", *tie_cols)
     # The offsets table has one row per non-empty (stratum, bucket): bounded, so it is broadcast.
     ranked = with_bucket.join(F.broadcast(offsets), [*strata, "_bucket"], "inner")
+    if weight_col:
+        before = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight
+        return ranked.withColumn(rank_col, F.col("_off") + before).drop("_key", "_bucket", "_off")
     return ranked.withColumn(rank_col, F.col("_off") + F.row_number().over(w) - 1).drop(
         "_key", "_bucket", "_off")
 

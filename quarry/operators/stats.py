@@ -4,8 +4,8 @@ Exact quantiles follow the linear-interpolation rule: for sorted values x0..x(n-
 h = (n - 1) p and q = x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]).
 
 They are computed from a histogram of distinct values (a partial aggregation, so repeated values collapse
-before the shuffle), then a running count in value order inside each group; only distinct values are
-sorted, and the window operator spills to disk rather than holding a group in memory. Spark's own
+before the shuffle), then running counts in value order from bucketed offsets
+(``quarry.operators.splits.rank_within``), so no group is sorted in a single task. Spark's own
 ``percentile`` instead keeps every distinct value of a group in one in-memory map.
 """
 
@@ -14,9 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.splits import rank_within
+
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     group_cols: Sequence[str] = ()) -> DataFrame:
@@ -25,11 +27,15 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     hist = (df.where(F.col(value).isNotNull())
             .groupBy(*groups, F.col(value).cast("double").alias("_v"))
             .agg(F.count(F.lit(1)).alias("_c")))
-    order = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                   Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    cum = hist.select(*groups, "_v", "_c", F.sum("_c").over(order).alias("_cum"),
-                      F.sum("_c").over(whole).alias("_n"))
+    # Running counts in value order per group, from bucketed offsets (no single-partition window).
+    ranked = rank_within(hist, F.col("_v"), ["_v"], groups, weight_col="_c", rank_col="_before")
+    totals = hist.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    if groups:
+        ranked = ranked.join(totals, groups, "inner")
+    else:
+        n_all = totals.first()
+        ranked = ranked.withColumn("_n", F.lit(n_all["_n"] if n_all else 0).cast("long"))
+    cum = ranked.select(*groups, "_v", "_c", (F.col("_before") + F.col("_c")).alias("_cum"), "_n")
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
     with_p = cum.select("*", F.explode(probs_arr).alias("p"))
     h = (F.col("_n") - 1) * F.col("p")

@@ -111,8 +111,13 @@ def review_extreme_terms(spark: SparkSession, data_dir: str, k: int = EXTREME_TE
 
 
 def sparse_features(vectors: DataFrame, vocab: DataFrame) -> tuple[DataFrame, int]:
-    """(doc, features: SparseVector) with term indices from the vocabulary's sorted order."""
-    index = vocab.select("term", (F.row_number().over(Window.orderBy("term")) - 1).alias("_i"))
+    """(doc, features: SparseVector) with term indices from the vocabulary's sorted order.
+
+    Indices come from a distributed sort and ``zipWithIndex`` (no single-partition window), since a
+    vocabulary can be large."""
+    spark = vectors.sparkSession
+    ordered = vocab.select("term").orderBy("term").rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
+    index = spark.createDataFrame(ordered, "term string, _i long")
     size = vocab.count()
 
     @F.udf(VectorUDT())
