@@ -54,8 +54,8 @@ def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Seq
     if strata:
         spec = spark.createDataFrame(
             [(*[r[s] for s in strata], float(r["_lo"]), float(r["_hi"])) for r in bounds],
-            ", ".join([f"{s} {t}" for s, t in _types(df, strata)] + ["_lo double", "_hi double"]))
-        keyed = keyed.join(F.broadcast(spec), strata, "inner")
+            ", ".join([f"_s_{s} {t}" for s, t in _types(df, strata)] + ["_lo double", "_hi double"]))
+        keyed = _join_on_strata(keyed, spec, strata)
     else:
         keyed = keyed.withColumns({"_lo": F.lit(float(bounds[0]["_lo"])),
                                    "_hi": F.lit(float(bounds[0]["_hi"]))})
@@ -74,10 +74,10 @@ def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Seq
             offsets_rows.append((*stratum, b, running))
             running += c
     offsets = spark.createDataFrame(
-        offsets_rows, ", ".join([f"{s} {t}" for s, t in _types(df, strata)] + ["_bucket int", "_off long"]))
+        offsets_rows, ", ".join([f"_s_{s} {t}" for s, t in _types(df, strata)] + ["_b int", "_off long"]))
     w = Window.partitionBy(*strata, "_bucket").orderBy("_key", *tie_cols)
     # The offsets table has one row per non-empty (stratum, bucket): bounded, so it is broadcast.
-    ranked = with_bucket.join(F.broadcast(offsets), [*strata, "_bucket"], "inner")
+    ranked = _join_on_strata(with_bucket, offsets, strata, extra=[("_bucket", "_b")])
     if weight_col:
         before = F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - weight
         return ranked.withColumn(rank_col, F.col("_off") + before).drop("_key", "_bucket", "_off")
@@ -85,6 +85,20 @@ def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Seq
         "_key", "_bucket", "_off")
 
 
+def _join_on_strata(big: DataFrame, small: DataFrame, strata: Sequence[str], extra=()) -> DataFrame:
+    """Broadcast join of a driver-built table (columns ``_s_<stratum>``) on the strata, NULL-safe, so
+    rows whose stratum is NULL keep their own group instead of being dropped."""
+    cond = None
+    for s in strata:
+        c = F.col(s).eqNullSafe(F.col(f"_s_{s}"))
+        cond = c if cond is None else cond & c
+    for left, right in extra:
+        c = F.col(left) == F.col(right)
+        cond = c if cond is None else cond & c
+    joined = big.join(F.broadcast(small), cond, "inner")
+    return joined.drop(*[f"_s_{s}" for s in strata], *[r for _, r in extra])
+
+
 def _types(df: DataFrame, cols: Sequence[str]):
     types = dict(df.dtypes)
     return [(c, types[c]) for c in cols]
@@ -98,7 +112,8 @@ def largest_remainder_quotas(counts: Mapping, total_take: int) -> dict:
         return {k: 0 for k in counts}
     base = {k: (total_take * c) // n for k, c in counts.items()}
     rest = total_take - sum(base.values())
-    order = sorted(counts, key=lambda k: (-((total_take * counts[k]) % n), k))
+    # Largest fractional part first; ties to the smaller stratum value, a NULL stratum last.
+    order = sorted(counts, key=lambda k: (-((total_take * counts[k]) % n), k is None, k if k is not None else 0))
     for k in order[:rest]:
         base[k] += 1
     return base

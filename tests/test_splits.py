@@ -39,3 +39,10 @@ def test_contiguous_folds(spark):
         assert sizes == [math.ceil(c / 5)] * (c % 5) + [c // 5] * (5 - c % 5)
         ordered = part.sort_values("id")["fold"].tolist()
         assert ordered == sorted(ordered)
+
+
+def test_null_stratum_keeps_its_rows(spark):
+    df = spark.createDataFrame([(i, None if i % 5 == 0 else i % 2) for i in range(40)], "id long, y int")
+    out = exact_split(df, ["id"], 3, 0.25, strata_col="y")
+    assert out.count() == 40
+    assert out.where("split = 'test'").count() == 10
