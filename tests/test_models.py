@@ -146,3 +146,21 @@ def test_glyph_split_and_batches(spark):
         sizes = part.groupby("batch").size().sort_index().tolist()
         assert sizes[:-1] == [32] * (len(sizes) - 1) and 0 < sizes[-1] <= 32
         assert len(sizes) == math.ceil(n_train / 32)
+
+
+def test_customer_segments_invariants(spark):
+    from quarry.plans import retail
+    d = data_dir(FOLDER)
+    seg = clustering.customer_segments(spark, d).toPandas()
+    summary = retail.customer_order_summary(spark, d).toPandas()
+    assert sorted(seg["customer_id"]) == sorted(summary["customer_id"])
+    feats = summary.set_index("customer_id").loc[seg["customer_id"], ["total_orders", "total_spent"]]
+    x = feats.to_numpy(float)
+    x = (x - x.mean(axis=0)) / np.where(x.std(axis=0) > 0, x.std(axis=0), 1.0)
+    lab = seg["segment"].to_numpy()
+    cents = seg.groupby("segment")[["center_orders", "center_spent"]].first()
+    for k, row in cents.iterrows():
+        assert np.allclose(x[lab == k].mean(axis=0), row.to_numpy(), rtol=1e-7, atol=1e-9)
+    c = cents.reindex(range(lab.max() + 1)).to_numpy()
+    d2 = ((x[:, None, :] - c[None]) ** 2).sum(axis=2)
+    assert np.all(d2[np.arange(len(x)), lab] <= np.nanmin(d2, axis=1) * (1 + 1e-9) + 1e-12)
