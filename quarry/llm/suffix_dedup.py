@@ -11,8 +11,9 @@ corpus fits no machine, so the suffixes are first dealt out by content:
 2. A run whose key occurs once repeats nothing. A run whose whole text occurs again repeats everywhere.
    Counting hashes decides this for nearly all text.
 3. For the remaining runs, on the edges of repeated passages, texts with the same key meet in one task, which
-   builds the suffix array of their start positions. Keys with very many different texts are split further,
-   position by position, so that no group grows with the corpus.
+   builds the suffix array of their start positions. A key with very many different texts is split first:
+   start positions at nearly the same distance from the anchor share more text, which makes a longer key. At
+   distance for distance the key is the whole string, so no group of different texts grows with the corpus.
 """
 
 from __future__ import annotations
@@ -32,15 +33,22 @@ from quarry.sources.tables import read_table
 _GRAM = 16
 # Start positions are handled in pieces of this many, which bounds the memory for a very long text.
 _PIECE = 1 << 22
-# A key with more different texts than this is split position by position.
+# A key with more different texts than this is split by the distance to the anchor, into this many parts.
 CROWDED = 2_000
+SPLIT = 8
 # Start positions whose suffixes are sorted at a time, unless one key has more.
 _BLOCK_POSITIONS = 20_000
 
 
+def _reach(min_length: int) -> int:
+    """How many positions ahead an anchor is looked for."""
+    return min_length * 3 // 4
+
+
 def anchor_runs(data: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
-    """Runs of start positions with one anchor: start, length, key and hash of the run's whole text."""
-    reach = min_length * 3 // 4
+    """Runs of start positions with one anchor: start, length, distance from the start to the anchor, key and
+    hash of the run's whole text."""
+    reach = _reach(min_length)
     count = len(data) - min_length + 1
     found = []
     for begin in range(0, max(count, 0), _PIECE):
@@ -61,9 +69,9 @@ def anchor_runs(data: np.ndarray, min_length: int) -> tuple[np.ndarray, ...]:
         at = anchors[starts]
         # The whole text counts together with the anchor's place in it.
         whole = hashes.hash_of(starts, starts + lengths + min_length - 1) + (at - starts).astype(np.uint64)
-        found.append((starts + begin, lengths, hashes.hash_of(at, at + min_length - reach + 1), whole))
+        found.append((starts + begin, lengths, at - starts, hashes.hash_of(at, at + min_length - reach + 1), whole))
     if not found:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -128,19 +136,45 @@ def _edge_marks(texts: DataFrame, min_length: int) -> DataFrame:
             .mapInPandas(scan, "doc long, start long, n long"))
 
 
-def _crowded_marks(texts: DataFrame, min_length: int) -> DataFrame:
-    """The same for keys with very many texts: each position's string is counted by its hash."""
+def _split_runs(texts: DataFrame, min_length: int, width: int) -> DataFrame:
+    """Runs of ``texts`` cut where the distance to the anchor passes a multiple of ``width``, with longer keys."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, start, text in zip(batch["doc"], batch["start"], batch["text"], strict=True):
-                n = len(text) - min_length + 1
-                hashes = SubstringHash(np.frombuffer(text, dtype=np.uint8)).sliding(n, min_length)
-                yield pd.DataFrame({"string": hashes.view(np.int64), "doc": doc, "start": start + np.arange(n)})
+            rows = []
+            for doc, start, anchor, text in zip(batch["doc"].tolist(), batch["start"].tolist(), batch["anchor"].tolist(), batch["text"], strict=True):
+                hashes = SubstringHash(np.frombuffer(text, dtype=np.uint8))
+                distance = (anchor - np.arange(len(text) - min_length + 1)) // width
+                firsts = np.flatnonzero(np.diff(distance, prepend=-1))
+                n = np.diff(firsts, append=len(distance))
+                near = distance[firsts] * width
+                # What all strings of the part have in common, and everything they cover.
+                key = hashes.hash_of(anchor - near, anchor - near - width + 1 + min_length) + near.astype(np.uint64)
+                whole = hashes.hash_of(firsts, firsts + n + min_length - 1) + (anchor - firsts).astype(np.uint64)
+                rows += [(k, w, doc, start + f, m, anchor - f, text[f:f + m + min_length - 1]) for k, w, f, m in zip(
+                    key.view(np.int64).tolist(), whole.view(np.int64).tolist(), firsts.tolist(), n.tolist(), strict=True)]
+            yield pd.DataFrame(rows, columns=["key", "whole", "doc", "start", "n", "anchor", "text"])
+
+    return texts.select("doc", "start", "anchor", "text").mapInPandas(
+        scan, "key long, whole long, doc long, start long, n long, anchor int, text binary")
+
 
-    positions = texts.select("doc", "start", "text").mapInPandas(scan, "string long, doc long, start long")
-    repeated = checkpointed(positions.groupBy("string").agg(F.count("*").alias("c")).where("c > 1").select("string"))
-    return positions.join(repeated, "string").select("doc", "start", F.lit(1).cast("long").alias("n"))
+def _crowded_marks(texts: DataFrame, min_length: int) -> DataFrame:
+    """The same for keys with very many texts, which are split until no key has too many."""
+    marks = texts.select("doc", "start", F.lit(0).cast("long").alias("n")).limit(0)
+    width = _reach(min_length)
+    while width > 1 and not texts.isEmpty():
+        width = -(-width // SPLIT)
+        parts = checkpointed(_split_runs(texts, min_length, width))
+        wholes = checkpointed(parts.groupBy("key", "whole").agg(
+            F.count("*").alias("copies"), F.first(F.struct("doc", "start", "anchor", "text")).alias("one")))
+        copied = parts.join(wholes.where("copies > 1").select("key", "whole"), ["key", "whole"])
+        sizes = checkpointed(wholes.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"))
+        mixed = wholes.join(sizes, "key").select("key", "one.*", "size")
+        marks = (marks.unionByName(copied.select("doc", "start", "n"))
+                 .unionByName(_edge_marks(mixed.where(F.col("size") <= CROWDED), min_length)))
+        texts = mixed.where(F.col("size") > CROWDED)
+    return marks
 
 
 def repeated_positions(docs: DataFrame, min_length: int) -> DataFrame:
@@ -150,23 +184,23 @@ def repeated_positions(docs: DataFrame, min_length: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc"].tolist(), batch["text"], strict=True):
-                starts, n, key, whole = anchor_runs(np.frombuffer(text.encode(), dtype=np.uint8), min_length)
-                rows.append((np.full(len(starts), doc), starts, n, key.view(np.int64), whole.view(np.int64)))
-            doc, start, n, key, whole = (np.concatenate(x) for x in zip(*rows, strict=True)) if rows else [np.zeros(0, dtype=np.int64)] * 5
-            yield pd.DataFrame({"doc": doc, "start": start, "n": n, "key": key, "whole": whole})
+                starts, n, anchor, key, whole = anchor_runs(np.frombuffer(text.encode(), dtype=np.uint8), min_length)
+                rows.append((np.full(len(starts), doc), starts, n, anchor, key.view(np.int64), whole.view(np.int64)))
+            columns = [np.concatenate(x) for x in zip(*rows, strict=True)] if rows else [np.zeros(0, dtype=np.int64)] * 6
+            yield pd.DataFrame(dict(zip(("doc", "start", "n", "anchor", "key", "whole"), columns, strict=True)))
 
-    runs = checkpointed(docs.select("doc", "text").mapInPandas(find, "doc long, start long, n int, key long, whole long"))
+    runs = checkpointed(docs.select("doc", "text").mapInPandas(find, "doc long, start long, n int, anchor int, key long, whole long"))
     keys = checkpointed(runs.groupBy("key").agg(F.count("*").alias("c"), (F.min("whole") != F.max("whole")).alias("mixed"))
                         .where("c > 1").select("key", "mixed"))
     shared = checkpointed(runs.join(keys, "key"))
     # Of the runs whose key has several texts, one of each text is looked at; copies of it are all repeated.
     texts = checkpointed(shared.where("mixed").groupBy("key", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n")).alias("first")))
+        F.count("*").alias("copies"), F.min(F.struct("doc", "start", "n", "anchor")).alias("first")))
     crowded = texts.groupBy("key").agg((F.count("*") > CROWDED).alias("crowded"))
     copied = checkpointed(texts.where("copies > 1").select("key", "whole"))
     plain = shared.where("not mixed").select("doc", "start", F.col("n").cast("long"))
     copies = shared.where("mixed").join(copied, ["key", "whole"]).select("doc", "start", F.col("n").cast("long"))
-    wanted = (texts.join(crowded, "key").select("first.doc", F.struct("first.start", "first.n", "key", "crowded").alias("run"))
+    wanted = (texts.join(crowded, "key").select("first.doc", F.struct("first.start", "first.n", "first.anchor", "key", "crowded").alias("run"))
               .groupBy("doc").agg(F.collect_list("run").alias("runs")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -174,12 +208,12 @@ def repeated_positions(docs: DataFrame, min_length: int) -> DataFrame:
             rows = []
             for doc, text, runs in zip(batch["doc"].tolist(), batch["text"], batch["runs"], strict=True):
                 data = text.encode()
-                rows += [(r["key"], doc, r["start"], r["crowded"], data[r["start"]:r["start"] + r["n"] + min_length - 1]) for r in runs]
-            yield pd.DataFrame(rows, columns=["key", "doc", "start", "crowded", "text"])
+                rows += [(r["key"], doc, r["start"], r["anchor"], r["crowded"], data[r["start"]:r["start"] + r["n"] + min_length - 1]) for r in runs]
+            yield pd.DataFrame(rows, columns=["key", "doc", "start", "anchor", "crowded", "text"])
 
     # Equal rows of the table have one name; one of them is enough to cut the texts from.
     edges = checkpointed(docs.select("doc", "text").join(wanted, "doc")
-                         .mapInPandas(cut, "key long, doc long, start long, crowded boolean, text binary"))
+                         .mapInPandas(cut, "key long, doc long, start long, anchor int, crowded boolean, text binary"))
     return (plain.unionByName(copies).unionByName(_edge_marks(edges.where("not crowded"), min_length))
             .unionByName(_crowded_marks(edges.where("crowded"), min_length)))
 
