@@ -46,6 +46,18 @@ def _gather(texts: DataFrame, table: PieceTable, weights: np.ndarray) -> DataFra
     return texts.mapInPandas(scan, "kind string, key long, n double").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
+def _common_from(words: DataFrame) -> float:
+    """The lowest count, on a scale of eighths of a doubling, that at most ``COMMON_WORDS`` words reach."""
+    scale = words.groupBy(F.floor(F.log2("n") * 8).alias("step")).agg(F.count("*").alias("words")).collect()
+    reached, lowest = 0, float("inf")
+    for row in sorted(scale, key=lambda r: -r["step"]):
+        reached += row["words"]
+        if reached > COMMON_WORDS:
+            break
+        lowest = row["step"]
+    return 2.0 ** (lowest / 8)
+
+
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
                 tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
@@ -72,8 +84,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     end_weight = (ends + 1) / (weights.sum() + ends + 1)
     weights *= (1 - end_weight) / weights.sum()
     denominator = np.log10(train_tokens + 0.5 * (distinct + 1))
-    common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).toPandas().sort_values("key")
-    # Words as frequent as the rarest common one may be missing from the list, so they are all joined.
+    common = words.where(F.col("n") >= _common_from(words)).toPandas().sort_values("key")
     shared = spark.sparkContext.broadcast((table, weights, common["key"].to_numpy(dtype=np.int64), common["n"].to_numpy(dtype=float)))
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
