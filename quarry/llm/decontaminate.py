@@ -130,7 +130,7 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     spark = docs.sparkSession
     items = checkpointed(_window_rows(benchmark.where(F.col(item_column).isNotNull()), item_column, item_text_column)
                          .distinct())
-    bits = min(MAX_MAP_BITS, max(16, int(items.count() * 16).bit_length()))
+    bits = min(MAX_MAP_BITS, max(16, int(items.count() * 512).bit_length()))
     cells = [r[0] for r in items.select(F.shiftrightunsigned("hash", 64 - bits)).distinct().toLocalIterator()]
     table = np.zeros(1 << (bits - 3), dtype=np.uint8)
     np.bitwise_or.at(table, np.array(cells, dtype=np.int64) >> 3,
