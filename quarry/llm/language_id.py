@@ -91,7 +91,8 @@ def identify_languages(docs: DataFrame, model, text_column: str = "text") -> Dat
             yield pd.DataFrame({"lang_pred": np.where(known, np.array(langs, dtype=object)[best], UNKNOWN),
                                 "lang_score": np.where(known, probability, 0.0)})
 
-    found = predict(F.col(text_column))
+    # Called non-deterministic so that a filter on the result does not compute it a second time.
+    found = predict.asNondeterministic()(F.col(text_column))
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]
     return docs.select(*kept, found.alias("_found")).select(*kept, "_found.lang_pred", "_found.lang_score")
 

@@ -17,7 +17,7 @@ from quarry.llm.bytehash import SubstringHash
 
 MAX_PIECE = 7
 # Texts are split into words in chunks of this many bytes.
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)

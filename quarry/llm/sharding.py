@@ -122,15 +122,13 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_column: str = "doc_id"
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).first()
     most = max(1.0, total / shards * PRECISION)
     names = [f"category_{i}" for i in range(len(categories))]
-    groups = checkpointed(rows.groupBy("text_hash").agg(
-        F.sum("size").alias("total"), *[F.min(c).alias(c) for c in names],
-        F.count("*").alias("n"))
-        .withColumn("parts", F.greatest(F.lit(1), F.least(F.ceil(F.col("total") / most), F.floor(F.col("n") / PART_ROWS)))))
-    points = checkpointed(groups.select(
-        "text_hash", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
-        (F.col("total") / F.col("parts")).alias("weight"),
-        *names)
-        .withColumn("tie", F.shiftrightunsigned(F.xxhash64("text_hash", "part"), 64 - _TIE_BITS)))
+    # Equal texts that outweigh a point: fewer than shards / PRECISION of them, so they fit a broadcast.
+    split = (rows.groupBy("text_hash").agg(F.sum("size").alias("total"), F.count("*").alias("n")).where(F.col("total") > most)
+             .select("text_hash", F.greatest(F.lit(1), F.least(F.ceil(F.col("total") / most), F.floor(F.col("n") / PART_ROWS))).alias("parts")))
+    rows = checkpointed(rows.join(F.broadcast(split), "text_hash", "left")
+                        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))).drop("parts"))
+    points = checkpointed(rows.groupBy("text_hash", "part").agg(F.sum("size").alias("weight"), *[F.min(c).alias(c) for c in names])
+                          .withColumn("tie", F.shiftrightunsigned(F.xxhash64("text_hash", "part"), 64 - _TIE_BITS)))
     heavy = points.where(F.col("weight") > total / shards * HEAVY)
     loads, dealt = [0.0] * shards, []
     for row in sorted(heavy.select("text_hash", "part", "weight").collect(), key=lambda r: (-r["weight"], r["text_hash"], r["part"])):
@@ -141,13 +139,10 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_column: str = "doc_id"
     room = [max(0.0, total / shards - load) for load in loads]
     cells = checkpointed(kd_tree_cells(light, names, room)
                          .select("text_hash", "part", F.col("node").cast("int").alias("shard"))
-                         .unionByName(spark.createDataFrame(dealt, "text_hash long, part long, shard int"))
-                         .groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct("part", "shard"))).alias("shards"),
-                                                   F.count("*").alias("parts")))
+                         .unionByName(spark.createDataFrame(dealt, "text_hash long, part long, shard int")))
     blocks = max(1, -(-count // (shards * ROWS_PER_BLOCK)))
-    placed = (rows.join(cells, "text_hash")
-              .select("doc_id", "size", "text_crc32",
-                      F.col("shards")[F.pmod(F.xxhash64("doc_id"), F.col("parts"))].alias("shard"),
+    placed = (rows.join(cells, ["text_hash", "part"])
+              .select("doc_id", "size", "text_crc32", "shard",
                       F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(blocks)).alias("block")))
     placed = checkpointed(placed)
     before = (placed.groupBy("shard", "block").agg(F.count("*").alias("n"))
