@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.session import checkpointed
 
 
-def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, label): label = smallest vertex id in v's component.
 
     ``vertices`` has a column ``v`` (long); ``edges`` has ``src`` and ``dst`` (undirected)."""
@@ -25,7 +25,7 @@ def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = checkpointed(both)
     labels = checkpointed(vertices.select("v").distinct().withColumn("label", F.col("v")))
     previous_total = None
-    for _ in range(max_rounds):
+    while True:
         from_neighbours = (both.join(labels.withColumnRenamed("v", "a"), "a")
                            .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("_nl")))
         hop = checkpointed(labels.join(from_neighbours, "v", "left")

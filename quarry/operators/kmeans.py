@@ -133,7 +133,7 @@ def lloyd_runs_until_cost_stops(points: DataFrame, cols, inits: list[np.ndarray]
     return current
 
 
-def lloyd_to_fixed_point(points: DataFrame, cols, init: np.ndarray, max_steps: int = 300) -> np.ndarray:
+def lloyd_to_fixed_point(points: DataFrame, cols, init: np.ndarray, max_steps: int = 10_000) -> np.ndarray:
     """Lloyd iterations until the centroids no longer change (each centroid is then the mean of its
     points and every point is nearest to its own centroid). An empty cluster is re-seeded with the point
     farthest from its centroid, so no cluster stays empty while enough distinct points exist."""
@@ -141,7 +141,7 @@ def lloyd_to_fixed_point(points: DataFrame, cols, init: np.ndarray, max_steps: i
 
 
 def lloyd_runs_to_fixed_point(points: DataFrame, cols, inits: list[np.ndarray],
-                              max_steps: int = 300) -> list[np.ndarray]:
+                              max_steps: int = 10_000) -> list[np.ndarray]:
     """:func:`lloyd_to_fixed_point` for several runs (any k each) sharing every pass over the points."""
     current = [c.copy() for c in inits]
     done = [False] * len(inits)
@@ -167,6 +167,8 @@ def lloyd_runs_to_fixed_point(points: DataFrame, cols, inits: list[np.ndarray],
                 done[i] = True
             else:
                 current[i] = new
+    if not all(done):
+        raise RuntimeError(f"the centroids still moved after {max_steps} steps")
     return current
 
 

@@ -67,7 +67,9 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     accuracy = max(1, int(math.ceil(1.0 / relative_error)))
     arr = F.percentile_approx(F.col(value).cast("double"), [float(p) for p in probs], accuracy)
     row = df.where(F.col(value).isNotNull()).agg(arr.alias("_q"))
-    return row.select(F.posexplode("_q").alias("_i", "quantile")).select(
+    # Without any value there is still one row per p, with a NULL quantile.
+    nothing = F.array_repeat(F.lit(None).cast("double"), len(probs))
+    return row.select(F.posexplode(F.coalesce("_q", nothing)).alias("_i", "quantile")).select(
         F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"), "quantile")
 
 

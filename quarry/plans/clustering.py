@@ -125,18 +125,11 @@ def customer_segments(spark: SparkSession, data_dir: str, k: int = K) -> DataFra
 
 
 # ------------------------------------------------------------------------------------------- DBSCAN
-_DBSCAN_RESULTS: dict[str, DataFrame] = {}
-
-
 def dbscan_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per point: cluster (-1 for noise) and whether it is a core point. The labelled points are
-    checkpointed and kept per data folder for the process, so the summary reuses them."""
-    if data_dir not in _DBSCAN_RESULTS:
-        pts = passenger_points(spark, data_dir)
-        res = dbscan(pts, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, id_col="passenger_id", x_col="age", y_col="fare")
-        _DBSCAN_RESULTS[data_dir] = checkpointed(
-            res.select(F.col("id").alias("passenger_id"), "cluster", "is_core"))
-    return _DBSCAN_RESULTS[data_dir]
+    """Per point: cluster (-1 for noise) and whether it is a core point."""
+    pts = passenger_points(spark, data_dir)
+    res = dbscan(pts, DBSCAN_EPS, DBSCAN_MIN_SAMPLES, id_col="passenger_id", x_col="age", y_col="fare")
+    return checkpointed(res.select(F.col("id").alias("passenger_id"), "cluster", "is_core"))
 
 
 def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,16 +105,8 @@ class _Prepared:
         self.n_test = self.test.count()
 
 
-_ADAM_RESULTS: dict[str, tuple] = {}
-
-
 def train_adam(spark: SparkSession, data_dir: str):
-    """Train the 784-512-512-26 network; returns (history rows, best weights, prepared data).
-
-    The result is kept per data folder for the lifetime of the process, so the confusion matrix and the
-    prediction sample reuse the trained weights instead of training again."""
-    if data_dir in _ADAM_RESULTS:
-        return _ADAM_RESULTS[data_dir]
+    """Train the 784-512-512-26 network; returns (history rows, best weights, prepared data)."""
     prep = _Prepared(spark, data_dir)
     batches = assign_batches(prep.train, ["glyph_id"], SPLIT_SEED, EPOCHS, BATCH_SIZE)
     batched = (batches.join(prep.train.select("glyph_id", "label", "pixels"), "glyph_id")
@@ -131,9 +123,7 @@ def train_adam(spark: SparkSession, data_dir: str):
 
     mlp.fit_adam_epochs(batched, ADAM_SIZES, "pixels", "label", EPOCHS, ADAM_LR, MODEL_SEED,
                         on_epoch=on_epoch)
-    result = (history, best, prep)
-    _ADAM_RESULTS[data_dir] = result
-    return result
+    return history, best, prep
 
 
 def glyph_mlp_adam(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,21 +198,16 @@ def pack_result_archives(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def detect_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole upload job: skip directories, record undecodable members, keep images with a confident
-    person, write each upload's output archive (with an annotation sidecar per image), return the
+    person, write each upload's output archive and, beside the archives, a table of annotations; return the
     manifest of output members."""
     uploads = read_uploads(spark, data_dir)
     manifest = manifest_df(uploads)
     target = out_dir or _output_dir(spark)
-    notes = (annotations_df(uploads).groupBy("archive_id", "member")
-             .agg(F.to_json(F.sort_array(F.collect_list(F.struct("box_index", "left", "top", "right", "bottom",
-                                                                   "caption", "label_x", "label_y"))))
-                  .alias("_ann")))
     images = manifest.join(uploads.select("archive_id", "member", "content"), ["archive_id", "member"])
-    sidecars = notes.select("archive_id", F.concat("member", F.lit(".boxes.json")).alias("member"),
-                            F.col("_ann").cast("binary").alias("content"))
-    written = pack_archives(images.select("archive_id", "member", "content").unionByName(sidecars),
+    written = pack_archives(images.select("archive_id", "member", "content"),
                             uploads.select("archive_id").distinct(), target)
     written.collect()
+    annotations_df(uploads).write.mode("overwrite").parquet(os.path.join(target, "annotations"))
     upload_errors_df(uploads).write.mode("overwrite").parquet(os.path.join(target, "errors"))
     return manifest.select("archive_id", "member", "n_people")
 

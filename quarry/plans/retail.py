@@ -190,8 +190,8 @@ def quality_report_df(raw_customers: DataFrame, raw_orders: DataFrame, raw_produ
                      "customer_id", _newest_first_order(), "max", payload=["email", "_ts"])
     ok = F.col("customer_id").isNotNull()
     customers = c.agg(
-        F.sum("_copies").alias("rows_in"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("duplicates_removed"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_in"),
+        (F.coalesce(F.sum("_copies"), F.lit(0)) - F.count(F.lit(1))).alias("duplicates_removed"),
         cnt(~ok).alias("missing_ids_removed"),
         cnt(ok & is_invalid_email("email")).alias("invalid_emails_nulled"),
         cnt(ok & valid_email_or_null("email").isNull()).alias("emails_null"),
@@ -207,8 +207,8 @@ def quality_report_df(raw_customers: DataFrame, raw_orders: DataFrame, raw_produ
     ok = ids & F.col("_has_customer").isNotNull()
     status = normalize_category("order_status", ORDER_STATUSES)
     orders = o.agg(
-        F.sum("_copies").alias("rows_in"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("duplicates_removed"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_in"),
+        (F.coalesce(F.sum("_copies"), F.lit(0)) - F.count(F.lit(1))).alias("duplicates_removed"),
         cnt(~ids).alias("missing_ids_removed"),
         cnt(ids & F.col("_has_customer").isNull()).alias("orphans_removed_customers"),
         cnt(ok & F.col("_ts").isNull()).alias("dates_null"),
@@ -219,8 +219,8 @@ def quality_report_df(raw_customers: DataFrame, raw_orders: DataFrame, raw_produ
     p = group_copies(raw_products, "product_id", _first_in_file_order(), "min", payload=["price"])
     ok = F.col("product_id").isNotNull()
     products = p.agg(
-        F.sum("_copies").alias("rows_in"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("duplicates_removed"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_in"),
+        (F.coalesce(F.sum("_copies"), F.lit(0)) - F.count(F.lit(1))).alias("duplicates_removed"),
         cnt(~ok).alias("missing_ids_removed"),
         cnt(ok & (F.col("price") < 0)).alias("negatives_nulled"),
         cnt(ok).alias("rows_out"))
@@ -235,8 +235,8 @@ def quality_report_df(raw_customers: DataFrame, raw_orders: DataFrame, raw_produ
     has_order = F.col("_has_order").isNotNull()
     ok = ids & has_order & F.col("_has_product").isNotNull()
     items = i.agg(
-        F.sum("_copies").alias("rows_in"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("duplicates_removed"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_in"),
+        (F.coalesce(F.sum("_copies"), F.lit(0)) - F.count(F.lit(1))).alias("duplicates_removed"),
         cnt(~ids).alias("missing_ids_removed"),
         cnt(ids & ~has_order).alias("orphans_removed_orders"),
         cnt(ids & has_order & F.col("_has_product").isNull()).alias("orphans_removed_products"),

@@ -35,11 +35,12 @@ LOGISTIC_TOL = 1e-4
 def decode_utf8_dropping_invalid(binary_col: str) -> "F.Column":
     """Bytes as UTF-8 text with invalid byte sequences dropped (not replaced).
 
-    Invalid sequences are first replaced by U+FFFD, then those replacement characters are removed; text
-    that was already valid is passed through untouched."""
+    Invalid sequences are first replaced by U+FFFD, then those replacement characters are removed. A U+FFFD
+    that the text really holds is set aside meanwhile, as a run of private-use characters."""
     text = F.col(binary_col).cast("string")
-    return F.when(F.is_valid_utf8(text), text).otherwise(
-        F.regexp_replace(F.make_valid_utf8(text), "\ufffd", ""))
+    mark, aside = F.lit("\ufffd"), F.lit("\ue0f1\ue0f2\ue0f1")
+    repaired = F.replace(F.make_valid_utf8(F.replace(text, mark, aside)), mark, F.lit(""))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(repaired, aside, mark))
 
 
 def split_lines(text: "F.Column") -> "F.Column":
@@ -130,22 +131,10 @@ def sparse_features(vectors: DataFrame, vocab: DataFrame) -> tuple[DataFrame, in
     return grouped.select("doc", to_vector("_pairs").alias("features")), size
 
 
-_TFIDF_FITS: dict = {}
-
-
 def fit_tfidf_logistic(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED):
     """Split, fit term statistics on training pieces, and fit L2 logistic regression (C = 1).
 
-    Returns (model, train rows, test rows, featurize) where rows carry doc, label and features. The fit
-    is kept per (data folder, seed) for the lifetime of the process, so the scoring and comparison jobs
-    reuse it."""
-    key = (data_dir, seed)
-    if key not in _TFIDF_FITS:
-        _TFIDF_FITS[key] = _fit_tfidf_logistic(spark, data_dir, seed)
-    return _TFIDF_FITS[key]
-
-
-def _fit_tfidf_logistic(spark: SparkSession, data_dir: str, seed: int):
+    Returns (model, train rows, test rows, featurize) where rows carry doc, label and features."""
     corpus = split_corpus(read_corpus(spark, data_dir)).cache()
     train = corpus.where(F.col("split") == "train")
     test = corpus.where(F.col("split") == "test")

@@ -33,6 +33,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table as a file stream's input, whether it is one file or a folder of part files. A stream takes a
+    single file only from a pattern, so the last letter is written as one."""
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, with_position: bool = False,
                schema: str | StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir``; optionally with its file order and a declared schema."""

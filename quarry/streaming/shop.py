@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from quarry.plans import retail
 from quarry.session import scratch_dir, ship_package
-from quarry.sources.tables import POSITION_COLUMNS, RAW_SHOP_SCHEMAS, read_table
+from quarry.sources.tables import POSITION_COLUMNS, RAW_SHOP_SCHEMAS, read_table, stream_path
 
 ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity"]
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ship_package(spark)
-    return (spark.readStream.schema(RAW_SHOP_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir)
+    return (spark.readStream.schema(RAW_SHOP_SCHEMAS[name]).parquet(stream_path(data_dir, name))
             .select("*", F.col("_metadata.file_name").alias(POSITION_COLUMNS[0]),
                     F.col("_metadata.row_index").alias(POSITION_COLUMNS[1])))
 
@@ -43,16 +42,18 @@ def order_items_stream_clean(spark: SparkSession, data_dir: str, out_dir: str |
     """Append each accepted order line once: the first arrival of an order_item_id wins, lines with NULL
     ids or unknown raw parents are dropped, negative quantities become NULL."""
     out = out_dir or scratch_dir(spark, f"order_items_stream/{uuid.uuid4().hex}")
-    items_path = os.path.join(out, "items")
+    items_path, seen_path = os.path.join(out, "items"), os.path.join(out, "seen")
     raw_orders = read_table(spark, data_dir, "raw_orders", schema=RAW_SHOP_SCHEMAS["raw_orders"])
     raw_products = read_table(spark, data_dir, "raw_products", schema=RAW_SHOP_SCHEMAS["raw_products"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # An id counts as arrived also when its line was rejected, so a later copy cannot take its place.
+        arrived = batch.select("order_item_id").where("order_item_id is not null").distinct()
+        if _batches_written(seen_path):
+            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("order_item_id")
+            batch = batch.join(seen, "order_item_id", "left_anti")
         cleaned = retail.clean_order_items_df(batch, raw_orders, raw_products)
-        if _batches_written(items_path):
-            accepted = (spark.read.parquet(items_path).where(F.col("batch_id") != batch_id)
-                        .select("order_item_id"))
-            cleaned = cleaned.join(accepted, "order_item_id", "left_anti")
+        arrived.write.mode("overwrite").parquet(os.path.join(seen_path, f"batch_id={batch_id}"))
         cleaned.write.mode("overwrite").parquet(os.path.join(items_path, f"batch_id={batch_id}"))
 
     _run(_stream(spark, data_dir, "raw_order_items").writeStream.foreachBatch(process),

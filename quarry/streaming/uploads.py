@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans.images import MIN_CONFIDENCE, PERSON_CLASS
 from quarry.session import scratch_dir, ship_package
+from quarry.sources.tables import stream_path
 
 UPLOAD_SCHEMA = ("archive_id bigint, uploaded_at timestamp, member string, is_dir boolean, content binary, "
                  "boxes array<struct<cls:int, conf:double, x1:double, y1:double, x2:double, y2:double>>")
@@ -24,8 +25,7 @@ def people_per_archive_stream(spark: SparkSession, data_dir: str, out_dir: str |
     ship_package(spark)
     out = out_dir or scratch_dir(spark, f"people_per_archive/{uuid.uuid4().hex}")
     table_path = os.path.join(out, "counts")
-    uploads = (spark.readStream.schema(UPLOAD_SCHEMA).option("pathGlobFilter", "image_uploads.parquet")
-               .parquet(data_dir))
+    uploads = (spark.readStream.schema(UPLOAD_SCHEMA).parquet(stream_path(data_dir, "image_uploads")))
     kept = F.size(F.filter(F.coalesce("boxes", F.array()),
                            lambda b: (b["cls"] == PERSON_CLASS) & (b["conf"] > MIN_CONFIDENCE)))
     files = uploads.where(~F.col("is_dir")).select(
