@@ -11,7 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import clustering, fares, glyphs, images, indicators, movies, passengers, retail, reviews, survival
+from quarry.plans import (clustering, fares, glyphs, images, indicators, movies, passengers, photos, retail, reviews,
+                          sales, survival)
 from quarry.streaming import shop as shop_streams
 from quarry.streaming import uploads as upload_streams
 
@@ -195,6 +196,18 @@ JOBS: dict[str, Job] = {
                                   "Every snippet (first 512 characters) scored by a supplied text model."),
     "sentiment_model_comparison": Job(reviews.sentiment_model_comparison, None,
                                       "Side-by-side test metrics and row counts of the sentiment models."),
+    "country_sales_summary": Job(sales.country_sales_summary, sales.COUNTRY_SALES_SUMMARY_SQL,
+                                 "Customers, completed orders and revenue per country."),
+    "seasonal_orders_summary": Job(sales.seasonal_orders_summary, sales.SEASONAL_ORDERS_SUMMARY_SQL,
+                                   "Monthly, quarterly and yearly sales beside the year before."),
+    "signup_cohort_activity": Job(sales.signup_cohort_activity, sales.SIGNUP_COHORT_ACTIVITY_SQL,
+                                  "Customers of each joining month who still buy in later months."),
+    "products_bought_together": Job(sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL,
+                                    "Product pairs in one order, with their lift over chance."),
+    "survival_rate_intervals": Job(passengers.survival_rate_intervals, None,
+                                   "Survival rate by class and sex with resampled 95% intervals."),
+    "photo_manifest_audit": Job(photos.photo_manifest_audit, None,
+                                "Manifest of every uploaded ZIP archive against the files that arrived."),
     "batch_detect": Job(images.batch_detect, None,
                         "Every uploaded member through a supplied detector: boxes or an error per member."),
 }
