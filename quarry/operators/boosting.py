@@ -1,9 +1,11 @@
 """Second-order gradient boosting for binary labels (logistic loss), with histograms built on executors.
 
 Each feature is cut into at most ``max_bins`` quantile bins fitted once on the training rows (Spark's
-``percentile_approx``). A tree is grown level by level: one Spark pass per level has every task route its
-rows through the current tree, compute each row's gradient g = p - y and Hessian h = p (1 - p) from the
-margins of all earlier trees, and return per-(node, feature, bin) sums of g and h. The driver adds the
+``percentile_approx``), and rows are binned once. A tree is grown level by level: one Spark pass per level has
+every task route its rows through the current tree, compute each row's gradient g = p - y and Hessian
+h = p (1 - p) from its running margin, and return per-(node, feature, bin) sums of g and h. The margin of a row
+is stored with it and brought up to date every few trees, so a pass costs the same for the last tree as for the
+first. The driver adds the
 partial histograms (nodes x features x bins numbers), picks for every node the split with the largest
 gain G_L^2/(H_L+lambda) + G_R^2/(H_R+lambda) - G^2/(H+lambda), and after the last level sets each leaf
 to -G/(H + lambda) (Chen and Guestrin, 2016). Only the trees live on the driver.
@@ -19,6 +21,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
+TREES_PER_MARGIN_UPDATE = 10
+
 
 @dataclass
 class Tree:
@@ -55,10 +61,10 @@ class BoostedModel:
     edges: list[np.ndarray]
 
     def margins(self, bins: np.ndarray) -> np.ndarray:
-        m = np.full(len(bins), self.base_margin)
-        for t in self.trees:
-            m += self.learning_rate * t.value(bins)
-        return m
+        return np.full(len(bins), self.base_margin) + self.added_by(self.trees, bins)
+
+    def added_by(self, trees: list[Tree], bins: np.ndarray) -> np.ndarray:
+        return self.learning_rate * sum((t.value(bins) for t in trees), np.zeros(len(bins)))
 
 
 def fit_bin_edges(df: DataFrame, features: Sequence[str], max_bins: int) -> list[np.ndarray]:
@@ -82,35 +88,52 @@ def fit_newton_boosting(df: DataFrame, features: Sequence[str], label: str, n_tr
     features = list(features)
     edges = fit_bin_edges(df, features, max_bins)
     nb = max_bins
-    data = df.select(*features, F.col(label).cast("double").alias("_y")).cache()
     model = BoostedModel(0.0, learning_rate, [], edges)
     n_feat = len(features)
+    bin_cols = [f"b{i}" for i in range(n_feat)]
+    schema = ", ".join([f"{c} int" for c in bin_cols] + ["y double", "margin double"])
+
+    def binned(batches):
+        for pdf in batches:
+            out = pd.DataFrame(_bins(pdf, features, edges).astype(np.int32), columns=bin_cols)
+            yield out.assign(y=pdf["y"].to_numpy(), margin=model.base_margin)
+
+    data = df.select(*features, F.col(label).cast("double").alias("y")).mapInPandas(binned, schema).cache()
+    recent: list[Tree] = []  # trees not yet in the stored margins
 
     for _ in range(n_trees):
+        if len(recent) == TREES_PER_MARGIN_UPDATE:
+            def updated(batches, trees=tuple(recent)):
+                for pdf in batches:
+                    yield pdf.assign(margin=pdf["margin"] + model.added_by(trees, pdf[bin_cols].to_numpy()))
+
+            older, data = data, checkpointed(data.mapInPandas(updated, schema)).cache()
+            older.unpersist()
+            recent = []
         tree = Tree(max_depth)
         for level in range(max_depth + 1):
-            bc = spark.sparkContext.broadcast((model, tree, level))
+            bc = spark.sparkContext.broadcast((recent, tree, level))
 
             def task(batches):
-                mdl, tr, lvl = bc.value
-                hist = np.zeros((2 ** (lvl + 1), n_feat, nb, 2))
+                newest, tr, lvl = bc.value
+                nodes = 2 ** lvl
+                hist = np.zeros((nodes, n_feat, nb, 2))
                 for pdf in batches:
                     if not len(pdf):
                         continue
-                    bins = _bins(pdf, features, mdl.edges)
-                    p = 1.0 / (1.0 + np.exp(-mdl.margins(bins)))
-                    y = pdf["_y"].to_numpy()
-                    g, h = p - y, p * (1 - p)
-                    walker = Tree(lvl, tr.splits)
-                    node = walker.leaf_of(bins)
+                    bins = pdf[bin_cols].to_numpy()
+                    margin = pdf["margin"].to_numpy() + model.added_by(newest, bins)
+                    p = 1.0 / (1.0 + np.exp(-margin))
+                    g, h = p - pdf["y"].to_numpy(), p * (1 - p)
+                    node = Tree(lvl, tr.splits).leaf_of(bins)
                     # Rows that already sit in a leaf of an earlier level take no further part.
-                    active = node >= 2 ** lvl - 1
-                    local = node[active] - (2 ** lvl - 1)
-                    act_bins, g, h = bins[active], g[active], h[active]
+                    active = node >= nodes - 1
+                    local = node[active] - (nodes - 1)
                     for f in range(n_feat):
-                        np.add.at(hist, (local, f, act_bins[:, f], 0), g)
-                        np.add.at(hist, (local, f, act_bins[:, f], 1), h)
-                yield pd.DataFrame({"h": [hist[: 2 ** lvl].tobytes()]})
+                        cell = local * nb + bins[active, f]
+                        for i, part in enumerate((g[active], h[active])):
+                            hist[:, f, :, i] += np.bincount(cell, part, nodes * nb).reshape(nodes, nb)
+                yield pd.DataFrame({"h": [hist.tobytes()]})
 
             parts = data.mapInPandas(task, "h binary").collect()
             bc.unpersist()
@@ -155,6 +178,7 @@ def fit_newton_boosting(df: DataFrame, features: Sequence[str], label: str, n_tr
             if not any(k >= first for k in tree.splits):
                 break
         model.trees.append(tree)
+        recent.append(tree)
     data.unpersist()
     return model
 

@@ -5,10 +5,9 @@ Two training schemes, both keeping only model-sized state on the driver:
 * ``fit_lbfgs`` -- full-batch limited-memory BFGS. Each loss/gradient evaluation is one Spark pass: every
   task computes the summed loss and gradient of its rows with NumPy (``mapInPandas``) and returns one
   row of partial sums; the driver adds them and takes the quasi-Newton step.
-* ``fit_adam_epochs`` -- mini-batch Adam. Rows are grouped into tasks by whole mini-batches; each task runs
-  Adam over its batches in batch order, and the driver averages the task parameters weighted by rows
-  after every epoch (parameter averaging, McMahan et al. 2017). With one task this is plain sequential
-  Adam; the number of tasks grows with the data (``rows_per_task``).
+* ``fit_adam_epochs`` -- mini-batch Adam. Whole mini-batches are spread over a fixed number of workers; each
+  runs Adam over its batches in batch order, and the driver averages the workers' parameters weighted by
+  rows after every epoch (parameter averaging, McMahan et al. 2017). The method is the same at every size.
 
 The parameter vector is shipped to tasks through a broadcast variable per pass.
 """
@@ -240,15 +239,30 @@ def fit_lbfgs(df: DataFrame, sizes, features: str, label: str, alpha: float, max
 
 
 # ----------------------------------------------------------------------------------------------- Adam
-def fit_adam_epochs(batched: DataFrame, sizes, features: str, label: str, epochs: int, lr: float,
-                    seed: int, rows_per_task: int = 65_536, on_epoch=None) -> np.ndarray:
+def whole_batches(frames):
+    """Mini-batches one at a time from frames sorted by ``batch``, wherever the frames were cut."""
+    held = None
+    for pdf in frames:
+        if not len(pdf):
+            continue
+        pdf = pdf if held is None else pd.concat([held, pdf])
+        unfinished = pdf["batch"] == pdf["batch"].iloc[-1]
+        for _, part in pdf[~unfinished].groupby("batch", sort=True):
+            yield part
+        held = pdf[unfinished]
+    if held is not None:
+        yield held
+
+
+def fit_adam_epochs(rows: DataFrame, batches: DataFrame, id_col: str, sizes, features: str, label: str,
+                    epochs: int, lr: float, seed: int, workers: int = 4, on_epoch=None) -> np.ndarray:
     """Mini-batch Adam over pre-assigned batches.
 
-    ``batched`` has one row per (epoch, row) with ``batch``; each epoch's rows are spread over tasks by
-    whole batches, each task runs Adam over its batches in ascending batch order from the current
-    parameters, and the task results are averaged by rows. ``on_epoch(epoch, vec)`` is called after each
+    ``batches`` has (epoch, id, batch) for every row of ``rows``. In each epoch, every one of ``workers``
+    tasks runs Adam over its share of the batches in ascending order from the current parameters, holding
+    one batch at a time, and the results are averaged by rows. ``on_epoch(epoch, vec)`` is called after each
     epoch (for evaluation and best-epoch bookkeeping)."""
-    spark = batched.sparkSession
+    spark = rows.sparkSession
     vec = flatten(init_params(sizes, seed))
     m_state = np.zeros_like(vec)
     v_state = np.zeros_like(vec)
@@ -256,31 +270,28 @@ def fit_adam_epochs(batched: DataFrame, sizes, features: str, label: str, epochs
     dim = sizes[0]
     b1, b2, eps = 0.9, 0.999, 1e-8
     for epoch in range(1, epochs + 1):
-        rows = batched.where(F.col("epoch") == epoch)
-        n_rows = rows.count()
-        tasks = max(1, math.ceil(n_rows / rows_per_task))
         bc = spark.sparkContext.broadcast((vec, m_state, v_state, step_count))
 
-        def task(batches):
-            v0, m0, s0, t0 = bc.value
-            frames = [pdf for pdf in batches if len(pdf)]
-            if not frames:
-                return
-            pdf = pd.concat(frames).sort_values(["batch", "_order"])
-            theta, m, s, t = v0.copy(), m0.copy(), s0.copy(), t0
-            for _, part in pdf.groupby("batch", sort=True):
+        def task(frames):
+            v0, m0, s0, t = bc.value
+            theta, m, s, n = v0.copy(), m0.copy(), s0.copy(), 0
+            for part in whole_batches(frames):
                 x, y = rows_to_arrays(part, features, label, dim)
                 _, grads = loss_and_grad(unflatten(theta, sizes), x, y)
                 g = flatten(grads) / len(y)
                 t += 1
+                n += len(y)
                 m = b1 * m + (1 - b1) * g
                 s = b2 * s + (1 - b2) * g * g
                 theta -= lr * (m / (1 - b1 ** t)) / (np.sqrt(s / (1 - b2 ** t)) + eps)
-            yield pd.DataFrame({"n": [len(pdf)], "theta": [theta.tobytes()], "m": [m.tobytes()],
-                                "s": [s.tobytes()], "t": [t]})
-
-        spread = rows.repartition(tasks, "batch") if tasks > 1 else rows.coalesce(1)
-        parts = (spread.select("batch", F.col("_order"), features, label)
+            if n:
+                yield pd.DataFrame({"n": [n], "theta": [theta.tobytes()], "m": [m.tobytes()],
+                                    "s": [s.tobytes()], "t": [t]})
+
+        of_epoch = batches.where(F.col("epoch") == epoch).select(id_col, "batch")
+        parts = (rows.select(id_col, features, label).join(of_epoch, id_col)
+                 .repartition(workers, "batch").sortWithinPartitions("batch", id_col)
+                 .select("batch", features, label)
                  .mapInPandas(task, "n long, theta binary, m binary, s binary, t long").collect())
         bc.unpersist()
         total = sum(r["n"] for r in parts)

@@ -5,13 +5,13 @@ label, an epoch). A global ``row_number`` window would put a whole stratum in on
 (``rank_within``):
 
 1. each row gets a sort key (a seeded 64-bit hash, or a column such as an id);
-2. the key range of each stratum is cut into equal-width buckets, sized so a bucket holds about
-   ``rows_per_bucket`` rows;
+2. the keys are cut into buckets of about ``rows_per_bucket`` rows at approximate quantiles of the data, so
+   one extreme value or an uneven column does not crowd a bucket;
 3. rows are counted per (stratum, bucket) -- a small aggregate -- and the running offsets are computed on
    the driver and joined back as a table whose size is bounded by the bucket count;
 4. rank = offset of the bucket + ``row_number`` inside the bucket.
 
-Hash keys are uniform, so buckets are even; ties on the key are broken by the row's id columns.
+Ties on the key are broken by the row's id columns.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,22 @@ def seeded_key(seed: int, cols: Sequence[str | Column], *salt: int) -> Column:
     return F.xxhash64(*parts, *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+def with_buckets(keyed: DataFrame, total: int, rows_per_bucket: int) -> DataFrame:
+    """Adds ``_bucket``: which of ceil(total / rows_per_bucket) ranges of about equal row counts holds ``_key``."""
+    n_buckets = math.ceil(total / rows_per_bucket)
+    cuts = []
+    if n_buckets > 1:
+        probs = [i / n_buckets for i in range(1, n_buckets)]
+        found = keyed.agg(F.percentile_approx(F.col("_key").cast("double"), probs, 20 * n_buckets)).first()[0]
+        cuts = sorted({c for c in found if math.isfinite(c)})
+    if not cuts:
+        return keyed.withColumn("_bucket", F.lit(0))
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="_bucket",
+                            handleInvalid="keep")
+    placed = bucketizer.transform(keyed.withColumn("_position", F.col("_key").cast("double")))
+    return placed.withColumn("_bucket", F.col("_bucket").cast("int")).drop("_position")
+
+
 def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Sequence[str] = (),
                 rows_per_bucket: int = ROWS_PER_BUCKET, rank_col: str = "_rank",
                 weight_col: str | None = None) -> DataFrame:
@@ -42,27 +59,10 @@ def rank_within(df: DataFrame, key: Column, tie_cols: Sequence[str], strata: Seq
     spark = df.sparkSession
     keyed = df.withColumn("_key", key)
     weight = F.col(weight_col) if weight_col else F.lit(1)
-    bounds = keyed.groupBy(*strata).agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"),
-                                         F.count(F.lit(1)).alias("_n")).collect()
-    # A global aggregate over no rows still returns one row (of NULL bounds); drop empty strata.
-    bounds = [r for r in bounds if r["_n"]]
-    if not bounds:
+    total = keyed.count()
+    if not total:
         return df.withColumn(rank_col, F.lit(None).cast("long"))
-    total = sum(r["_n"] for r in bounds)
-    n_buckets = max(1, 2 ** math.ceil(math.log2(max(1, total / rows_per_bucket))))
-    # Equal-width buckets over each stratum's key range, in floating point (monotone in the key).
-    if strata:
-        spec = spark.createDataFrame(
-            [(*[r[s] for s in strata], float(r["_lo"]), float(r["_hi"])) for r in bounds],
-            ", ".join([f"_s_{s} {t}" for s, t in _types(df, strata)] + ["_lo double", "_hi double"]))
-        keyed = _join_on_strata(keyed, spec, strata)
-    else:
-        keyed = keyed.withColumns({"_lo": F.lit(float(bounds[0]["_lo"])),
-                                   "_hi": F.lit(float(bounds[0]["_hi"]))})
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1.0)) / F.lit(float(n_buckets))
-    bucket = F.least(F.lit(n_buckets - 1),
-                     F.floor((F.col("_key").cast("double") - F.col("_lo")) / width)).cast("int")
-    with_bucket = keyed.withColumn("_bucket", bucket).drop("_lo", "_hi")
+    with_bucket = with_buckets(keyed, total, rows_per_bucket)
     counts = with_bucket.groupBy(*strata, "_bucket").agg(F.sum(weight).alias("_c")).collect()
     offsets_rows = []
     by_stratum: dict[tuple, list] = {}

@@ -108,9 +108,7 @@ class _Prepared:
 def train_adam(spark: SparkSession, data_dir: str):
     """Train the 784-512-512-26 network; returns (history rows, best weights, prepared data)."""
     prep = _Prepared(spark, data_dir)
-    batches = assign_batches(prep.train, ["glyph_id"], SPLIT_SEED, EPOCHS, BATCH_SIZE)
-    batched = (batches.join(prep.train.select("glyph_id", "label", "pixels"), "glyph_id")
-               .withColumn("_order", F.col("glyph_id"))).cache()
+    batches = assign_batches(prep.train, ["glyph_id"], SPLIT_SEED, EPOCHS, BATCH_SIZE).cache()
     history = []
     best = {"loss": None, "vec": None, "epoch": None}
 
@@ -121,8 +119,8 @@ def train_adam(spark: SparkSession, data_dir: str):
         if best["loss"] is None or te_loss < best["loss"]:
             best.update(loss=te_loss, vec=vec.copy(), epoch=epoch)
 
-    mlp.fit_adam_epochs(batched, ADAM_SIZES, "pixels", "label", EPOCHS, ADAM_LR, MODEL_SEED,
-                        on_epoch=on_epoch)
+    mlp.fit_adam_epochs(prep.train, batches, "glyph_id", ADAM_SIZES, "pixels", "label", EPOCHS, ADAM_LR,
+                        MODEL_SEED, on_epoch=on_epoch)
     return history, best, prep
 
 

@@ -15,8 +15,8 @@ Parents are checked against the *raw* tables, so lines of an order that cleaning
 
 Scale notes: deduplication is a partial (map-side) aggregation, so a key with millions of copies costs one
 candidate row per map task. Summaries aggregate order lines per order first (the largest table shrinks
-before any join) and aggregate per customer / product before joining the dimension, so the skewed keys
-(a few heavy customers, the gift-wrap product on a tenth of all lines) never meet a join. Parent checks are
+before joining orders) and aggregate per customer / product before joining the dimension. Where lines need
+their product's price, both sides carry a salt, so the gift-wrap product's lines spread over many tasks. Parent checks are
 semi joins: Catalyst broadcasts a parent only when its measured size is under the broadcast threshold,
 otherwise sort-merges, and AQE splits skewed partitions.
 """
@@ -34,6 +34,7 @@ from quarry.sources.tables import RAW_SHOP_SCHEMAS, position_struct, read_table
 # Order statuses kept as they are after lower-casing; everything else becomes 'unknown'.
 ORDER_STATUSES = ("completed", "pending", "cancelled", "returned")
 COMPLETED = "completed"
+PRICE_SALTS = 32
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,7 +109,11 @@ def clean_order_items_cascade_df(raw_order_items: DataFrame, cleaned_orders: Dat
 
 def order_line_totals(cleaned_items: DataFrame, cleaned_products: DataFrame) -> DataFrame:
     """Per order: summed quantity and revenue (quantity x price, NULL if either is NULL) of its lines."""
-    lines = cleaned_items.join(cleaned_products.select("product_id", "price"), "product_id", "left")
+    # One product can be on a tenth of all lines, so its lines are dealt over PRICE_SALTS copies of its price.
+    salted = cleaned_items.withColumn("_salt", F.pmod(F.xxhash64("order_item_id"), F.lit(PRICE_SALTS)).cast("int"))
+    prices = cleaned_products.select("product_id", "price",
+                                     F.explode(F.sequence(F.lit(0), F.lit(PRICE_SALTS - 1))).alias("_salt"))
+    lines = salted.join(prices, ["product_id", "_salt"], "left")
     return (lines.groupBy("order_id")
             .agg(F.sum("quantity").alias("_items"),
                  F.sum(F.col("quantity") * F.col("price")).alias("_revenue")))

@@ -93,17 +93,19 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-ROWS_PER_PARTITION = 200_000
+BYTES_PER_PARTITION = 32 * 1024 * 1024
 
 
-def compact(df, rows_per_partition: int = ROWS_PER_PARTITION):
-    """Cache ``df`` in ceil(rows / rows_per_partition) partitions.
+def compact(df, bytes_per_partition: int = BYTES_PER_PARTITION):
+    """Cache ``df`` and read it in about ceil(cached bytes / bytes_per_partition) partitions.
 
     Iterative fits (MLlib optimisers, boosting rounds) run one Spark job per iteration over the same
     frame; matching the partition count to the data size keeps per-task overhead proportional to the
     work, for a small frame and for a large one alike."""
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    shaped = df.coalesce(parts) if parts < current else df.repartition(parts) if parts > current else df
-    return shaped.cache()
+    held = df.cache()
+    held.count()
+    # Once the cache is filled, the plan of a frame over it knows the real size.
+    size = int(held.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    parts = max(1, -(-size // bytes_per_partition))
+    current = held.rdd.getNumPartitions()
+    return held.coalesce(parts) if parts < current else held
