@@ -23,12 +23,17 @@ otherwise sort-merges, and AQE splits skewed partitions.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import (is_invalid_email, normalize_category, null_if_negative,
                                       parse_strict_timestamp, valid_email_or_null, whole_days_between)
 from quarry.operators.dedup import group_copies, keep_one_per_key
+from quarry.session import scratch_dir
 from quarry.sources.tables import RAW_SHOP_SCHEMAS, position_struct, read_table
 
 # Order statuses kept as they are after lower-casing; everything else becomes 'unknown'.
@@ -522,37 +527,36 @@ WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM raw_p
 
 
 # ------------------------------------------------------------------------------------------ load job
-LOAD_TABLES = ("customers", "orders", "products", "order_items", "customer_orders", "product_sales",
-               "daily_orders")
-
-
 def retail_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the raw exports with declared schemas, clean them, build the three summaries, and replace the
-    seven output tables under ``out_dir`` (default: a folder of the shared checkpoint storage).
+    seven tables under ``out_dir`` (default: one fixed folder per data folder, in the checkpoint storage).
 
-    The cleaned tables are written first and the summaries are built from what was written, so the
-    cleaning runs once and each summary reads a short lineage. Every table is written in overwrite mode,
-    so a rerun (also after a stop part-way) replaces each table completely. Returns the rows written per
-    table, counted from the written tables."""
-    import os
-    import uuid
+    A load writes its tables into a folder of its own and is then entered in the list of loads, so readers
+    (:func:`loaded_table`) change from all seven old tables to all seven new ones at once, and a load that
+    stops part-way changes nothing. The summaries are built from the cleaned tables as written, so the
+    cleaning runs once. Returns the rows written per table, counted from the written tables."""
+    out = out_dir or scratch_dir(spark, f"retail_load/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+    load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-    from quarry.session import scratch_dir
+    def written(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{out}/{load_id}/{name}")
+        return spark.read.parquet(f"{out}/{load_id}/{name}")
 
-    out = out_dir or scratch_dir(spark, f"retail_load/{uuid.uuid4().hex}")
     t = ShopTables(spark, data_dir)
-    path = {name: os.path.join(out, name) for name in LOAD_TABLES}
-    for name, df in (("customers", t.customers), ("orders", t.orders), ("products", t.products),
-                     ("order_items", t.order_items)):
-        df.write.mode("overwrite").parquet(path[name])
-    read = {name: spark.read.parquet(path[name]) for name in ("customers", "orders", "products", "order_items")}
-    summaries = {
-        "customer_orders": customer_order_summary_df(read["orders"], read["customers"], read["order_items"],
-                                                     read["products"]),
-        "product_sales": product_sales_summary_df(read["orders"], read["order_items"], read["products"]),
-        "daily_orders": daily_orders_summary_df(read["orders"], read["order_items"], read["products"]),
-    }
-    for name, df in summaries.items():
-        df.write.mode("overwrite").parquet(path[name])
-    counts = [(name, spark.read.parquet(path[name]).count()) for name in LOAD_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    tables = {name: written(name, df) for name, df in (
+        ("customers", t.customers), ("orders", t.orders), ("products", t.products), ("order_items", t.order_items))}
+    customers, orders, products, items = tables.values()
+    tables |= {name: written(name, df) for name, df in (
+        ("customer_orders", customer_order_summary_df(orders, customers, items, products)),
+        ("product_sales", product_sales_summary_df(orders, items, products)),
+        ("daily_orders", daily_orders_summary_df(orders, items, products)))}
+    counts = spark.createDataFrame([(load_id, name, df.count()) for name, df in tables.items()],
+                                   "load_id string, table_name string, row_count bigint")
+    counts.coalesce(1).write.mode("append").parquet(f"{out}/loads")
+    return counts.select("table_name", "row_count")
+
+
+def loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Table ``name`` as the newest complete load left it."""
+    newest = spark.read.parquet(f"{out_dir}/loads").agg(F.max("load_id")).first()[0]
+    return spark.read.parquet(f"{out_dir}/{newest}/{name}")

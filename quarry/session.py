@@ -38,11 +38,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster that setting names a shared, fault-tolerant folder and is used as given. Only when it is
-    unset (a local run or a test) is a fresh local folder created and registered.
+    On a cluster that setting names a shared, fault-tolerant folder, is used as given, and must be set. A local
+    run or a test without it gets a fresh local folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="quarry-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -105,7 +107,7 @@ def compact(df, bytes_per_partition: int = BYTES_PER_PARTITION):
     held = df.cache()
     held.count()
     # Once the cache is filled, the plan of a frame over it knows the real size.
-    size = int(held.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = int(held.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     parts = max(1, -(-size // bytes_per_partition))
     current = held.rdd.getNumPartitions()
     return held.coalesce(parts) if parts < current else held
