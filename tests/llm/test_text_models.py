@@ -62,6 +62,14 @@ def test_scores_equal_plain_counts(spark):
     assert score_texts(documents(spark, {}), training).count() == 0
 
 
+def test_seen_words_count_and_unseen_ones_are_spelled(spark):
+    texts = {i: "the cat saw the dog" for i in range(40)} | {100: "cat", 101: "cot", 102: "zq" * 2_000, 103: "the"}
+    score = {r["doc_id"]: r["score"] for r in score_texts(documents(spark, texts), F.col("doc_id") < 40).collect()}
+    # 240 training tokens, none of them seen once: a seen word has at least its share of them.
+    assert math.log10(40 / 241) * 2 <= score[100] < score[103] < 0
+    assert score[101] < score[100] - 1 and -math.inf < score[102] < score[101] - 1_000
+
+
 def test_licence_notices(spark):
     texts = {1: "Some prose.\nReleased under the MIT License.\nMore.", 2: "This work is licensed under the GNU General Public License, version 3.",
              3: "He lost his driving licence on the way home.", 4: None, 5: "", 6: "nothing of the kind", 7: "Licensed under CC BY-NC 4.0."}
