@@ -23,17 +23,14 @@ otherwise sort-merges, and AQE splits skewed partitions.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import (is_invalid_email, normalize_category, null_if_negative,
                                       parse_strict_timestamp, valid_email_or_null, whole_days_between)
 from quarry.operators.dedup import group_copies, keep_one_per_key
-from quarry.session import scratch_dir
+from quarry.sources.files import read_delimited
+from quarry.sources.loads import TableLoad, load_folder
 from quarry.sources.tables import RAW_SHOP_SCHEMAS, position_struct, read_table
 
 # Order statuses kept as they are after lower-casing; everything else becomes 'unknown'.
@@ -531,32 +528,24 @@ def retail_etl_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Read the raw exports with declared schemas, clean them, build the three summaries, and replace the
     seven tables under ``out_dir`` (default: one fixed folder per data folder, in the checkpoint storage).
 
-    A load writes its tables into a folder of its own and is then entered in the list of loads, so readers
-    (:func:`loaded_table`) change from all seven old tables to all seven new ones at once, and a load that
-    stops part-way changes nothing. The summaries are built from the cleaned tables as written, so the
-    cleaning runs once. Returns the rows written per table, counted from the written tables."""
-    out = out_dir or scratch_dir(spark, f"retail_load/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
-    load_id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-    def written(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{out}/{load_id}/{name}")
-        return spark.read.parquet(f"{out}/{load_id}/{name}")
-
+    :func:`quarry.sources.loads.loaded_table` reads the newest load. The summaries are built from the cleaned
+    tables as written, so the cleaning runs once. Returns the rows written per table."""
+    load = TableLoad(spark, out_dir or load_folder(spark, "retail_load", data_dir))
     t = ShopTables(spark, data_dir)
-    tables = {name: written(name, df) for name, df in (
-        ("customers", t.customers), ("orders", t.orders), ("products", t.products), ("order_items", t.order_items))}
-    customers, orders, products, items = tables.values()
-    tables |= {name: written(name, df) for name, df in (
-        ("customer_orders", customer_order_summary_df(orders, customers, items, products)),
-        ("product_sales", product_sales_summary_df(orders, items, products)),
-        ("daily_orders", daily_orders_summary_df(orders, items, products)))}
-    counts = spark.createDataFrame([(load_id, name, df.count()) for name, df in tables.items()],
-                                   "load_id string, table_name string, row_count bigint")
-    counts.coalesce(1).write.mode("append").parquet(f"{out}/loads")
-    return counts.select("table_name", "row_count")
-
-
-def loaded_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Table ``name`` as the newest complete load left it."""
-    newest = spark.read.parquet(f"{out_dir}/loads").agg(F.max("load_id")).first()[0]
-    return spark.read.parquet(f"{out_dir}/{newest}/{name}")
+    customers, orders, products, items = (load.write(name, df) for name, df in (
+        ("customers", t.customers), ("orders", t.orders), ("products", t.products), ("order_items", t.order_items)))
+    load.write("customer_orders", customer_order_summary_df(orders, customers, items, products))
+    load.write("product_sales", product_sales_summary_df(orders, items, products))
+    load.write("daily_orders", daily_orders_summary_df(orders, items, products))
+    return load.publish()
+
+
+def import_shop_exports(spark: SparkSession, export_dir: str, out_dir: str) -> DataFrame:
+    """Read the shop's four delimited exports (``<table>.csv``, one file or a folder of part files each) with
+    declared types, and replace the four typed tables under ``out_dir``. Every table keeps its records' place in
+    the export as ``row_no``, from 1. Returns the imported customers."""
+    load = TableLoad(spark, out_dir)
+    tables = {name: load.write(name, read_delimited(spark, f"{export_dir}/{name}.csv", schema, multiline=True, row_number=True))
+              for name, schema in RAW_SHOP_SCHEMAS.items()}
+    load.publish()
+    return tables["raw_customers"]

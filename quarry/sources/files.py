@@ -6,28 +6,37 @@ import io
 import zipfile
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.session import ship_package
-from quarry.sources.tables import POSITION_COLUMNS
+
+
+# Stands for an empty unquoted field while a file is read, so that a quoted empty field stays an empty text.
+_NULL_FIELD = "\x00"
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType, header: bool = True,
-                   sep: str = ",", with_position: bool = False, multiline: bool = False) -> DataFrame:
-    """A delimited export with a header, read with a declared schema (no inference pass).
-
-    Quoted fields may contain the separator; ``multiline`` allows quoted line breaks (free text). With
-    ``with_position`` the file name and the byte offset of the split the row came from, plus a running id,
-    give the export order."""
-    reader = (spark.read.schema(schema).option("header", header).option("sep", sep)
-              .option("escape", '"').option("multiLine", multiline).option("mode", "PERMISSIVE"))
-    df = reader.csv(path)
-    if with_position:
-        df = df.select("*", F.col("_metadata.file_name").alias(POSITION_COLUMNS[0]),
-                       F.monotonically_increasing_id().alias(POSITION_COLUMNS[1]))
-    return df
+                   sep: str = ",", multiline: bool = False, row_number: bool = False) -> DataFrame:
+    """A delimited export, read with a declared schema (no inference pass).
+
+    Quoted fields may contain the separator and doubled quotes; ``multiline`` also allows line breaks in them,
+    and then each file is read by one task. An empty field is NULL, a quoted empty field an empty text. With
+    ``row_number``, the first column ``row_no`` counts the records from 1 in export order: by file name, then by
+    place in the file."""
+    df = (spark.read.schema(schema).option("header", header).option("sep", sep).option("escape", '"')
+          .option("multiLine", multiline).option("lineSep", "\n").option("nullValue", _NULL_FIELD)
+          .option("emptyValue", "").option("mode", "PERMISSIVE").csv(path))
+    if not row_number:
+        return df
+    # A task reads a block of a file from start to end and gives its rows ids without a gap.
+    block = {"_file": F.col("_metadata.file_name"), "_start": F.col("_metadata.file_block_start")}
+    placed = df.select("*", *[c.alias(name) for name, c in block.items()], F.monotonically_increasing_id().alias("_id"))
+    # One row per block, so their running count fits one task.
+    before = (placed.groupBy(*block).agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+              .select(*block, (F.sum("_n").over(Window.orderBy(*block)) - F.col("_n") - F.col("_first")).alias("_shift")))
+    return placed.join(before, list(block)).select((F.col("_id") + F.col("_shift") + 1).alias("row_no"), *df.columns)
 
 
 MEMBER_SCHEMA = "archive string, member string, is_dir boolean, content binary"

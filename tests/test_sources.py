@@ -19,12 +19,21 @@ def test_zip_members_round_trip(spark):
     assert got == want
 
 
-def test_delimited_with_schema_and_quotes(spark):
-    folder = tempfile.mkdtemp(prefix="quarry-test-csv-")
-    path = os.path.join(folder, "customers.csv")
-    # Made-up rows for the test: a quoted comma, an empty field and a malformed number.
-    with open(path, "w") as f:
-        f.write('customer_id,email,country\n1,"a,b@x.com",Norway\n2,,Peru\nx,c@y.org,Chad\n')
-    df = read_delimited(spark, path, "customer_id bigint, email string, country string", with_position=True)
-    rows = {(r["customer_id"], r["email"], r["country"]) for r in df.collect()}
-    assert rows == {(1, "a,b@x.com", "Norway"), (2, None, "Peru"), (None, "c@y.org", "Chad")}
+def test_delimited_exports_keep_types_and_order(spark, tmp_path):
+    # Made-up rows for the test: a quoted comma, quotes, a line break, empty fields and a malformed number.
+    (tmp_path / "b.csv").write_text('id,email\n7," padded "\n,""\n')
+    (tmp_path / "a.csv").write_text('id,email\n1,"a,b@x.com"\n2,\nx,"say ""hi""\r\nthere"\n2,\n')
+    rows = read_delimited(spark, str(tmp_path), "id bigint, email string", multiline=True, row_number=True).orderBy("row_no")
+    assert [tuple(r) for r in rows.collect()] == [
+        (1, 1, "a,b@x.com"), (2, 2, None), (3, None, 'say "hi"\r\nthere'), (4, 2, None), (5, 7, " padded "), (6, None, "")]
+
+
+def test_row_numbers_of_a_file_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("n\n" + "".join(f"{i}\n" for i in range(1, 20_001)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        found = read_delimited(spark, str(tmp_path), "n bigint", row_number=True)
+        assert found.rdd.getNumPartitions() > 1 and found.where("row_no = n").count() == found.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

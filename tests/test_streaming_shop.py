@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_rows_match, data_dir
 from quarry.plans import retail
+from quarry.sources.loads import loaded_table
 from quarry.streaming import shop
 
 
@@ -35,13 +36,13 @@ def test_etl_load_counts_match_queries(spark):
     assert got["daily_orders"] == retail.daily_orders_summary(spark, d).count()
     again = {r["table_name"]: r["row_count"] for r in retail.retail_etl_load(spark, d, out).collect()}
     assert again == got
-    assert {name: retail.loaded_table(spark, out, name).count() for name in got} == got
+    assert {name: loaded_table(spark, out, name).count() for name in got} == got
 
 
 def test_load_stopped_part_way_leaves_the_tables(spark, monkeypatch):
     out = tempfile.mkdtemp(prefix="quarry-test-load-")
     retail.retail_etl_load(spark, data_dir("odd"), out)
-    before = retail.loaded_table(spark, out, "orders").count()
+    before = loaded_table(spark, out, "orders").count()
 
     def stop(*_):
         raise KeyboardInterrupt
@@ -49,4 +50,4 @@ def test_load_stopped_part_way_leaves_the_tables(spark, monkeypatch):
     monkeypatch.setattr(retail, "product_sales_summary_df", stop)
     with pytest.raises(KeyboardInterrupt):
         retail.retail_etl_load(spark, data_dir("sf0.01"), out)
-    assert retail.loaded_table(spark, out, "orders").count() == before
+    assert loaded_table(spark, out, "orders").count() == before
