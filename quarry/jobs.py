@@ -208,6 +208,6 @@ JOBS: dict[str, Job] = {
                                    "Survival rate by class and sex with resampled 95% intervals."),
     "photo_manifest_audit": Job(photos.photo_manifest_audit, None,
                                 "Manifest of every uploaded ZIP archive against the files that arrived."),
-    "batch_detect": Job(images.batch_detect, None,
+    "batch_detect": Job(photos.batch_detect, None,
                         "Every uploaded member through a supplied detector: boxes or an error per member."),
 }

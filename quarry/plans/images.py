@@ -27,8 +27,6 @@ PERSON_CLASS = 0
 MIN_CONFIDENCE = 0.5
 CAPTION_LABEL = "person"
 CAPTION_OFFSET = 5
-# Leading bytes of the image containers accepted as images.
-IMAGE_SIGNATURES = (b"\xff\xd8\xff", b"\x89PNG\r\n\x1a\n")
 
 
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,53 +69,6 @@ def upload_errors_df(uploads: DataFrame) -> DataFrame:
             .select("archive_id", "member", F.lit("not a decodable image").alias("error")))
 
 
-# ------------------------------------------------------------------------------------------ detection
-BOX_SCHEMA = "array<struct<cls:int, conf:double, x1:double, y1:double, x2:double, y2:double>>"
-
-
-class LoggedBoxDetector:
-    """A detector for :func:`batch_detect_df` that needs no model weights: it accepts JPEG and PNG
-    containers (by signature) and returns the detections logged with each upload; anything else is an
-    error. A real detector has the same call shape: (content bytes, logged boxes) -> boxes, or raises."""
-
-    def __call__(self, content: bytes, logged):
-        if content is None or not any(content.startswith(sig) for sig in IMAGE_SIGNATURES):
-            raise ValueError("not an image")
-        if logged is None:
-            raise ValueError("image could not be decoded")
-        return [dict(b) for b in logged]
-
-
-def batch_detect_df(uploads: DataFrame, detector) -> DataFrame:
-    """Run ``detector`` over every file member in Arrow batches (the detector is shipped once per task);
-    one row per member with its boxes, or NULL boxes and the error text."""
-    spark = uploads.sparkSession
-    bc = spark.sparkContext.broadcast(detector)
-    files = uploads.where(~F.col("is_dir")).select("archive_id", "member", "content", "boxes")
-
-    def task(batches):
-        det = bc.value
-        for pdf in batches:
-            boxes, errors = [], []
-            for content, logged in zip(pdf["content"], pdf["boxes"]):
-                try:
-                    found = det(bytes(content) if content is not None else None,
-                                list(logged) if logged is not None else None)
-                    boxes.append(found)
-                    errors.append(None)
-                except Exception as exc:  # a bad member is recorded, the batch goes on
-                    boxes.append(None)
-                    errors.append(str(exc))
-            yield pd.DataFrame({"archive_id": pdf["archive_id"], "member": pdf["member"],
-                                "boxes": boxes, "error": errors})
-
-    return files.mapInPandas(task, f"archive_id bigint, member string, boxes {BOX_SCHEMA}, error string")
-
-
-def batch_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch_detect_df(read_uploads(spark, data_dir), LoggedBoxDetector())
-
-
 # ------------------------------------------------------------------------------------------ packing
 def pack_archives(members: DataFrame, archive_ids: DataFrame, out_dir: str) -> DataFrame:
     """Write one ZIP per archive id under ``out_dir`` holding its (member, content) rows under their

@@ -47,16 +47,3 @@ def test_people_per_archive_stream_matches_batch(spark):
             m, i, p = m + 1, i + (1 if n else 0), p + n
         want[r["archive_id"]] = (m, i, p)
     assert got == want
-
-
-def test_batch_detect_errors_and_boxes(spark):
-    got = images.batch_detect(spark, data_dir("sf0.01")).collect()
-    uploads = spark.read.parquet(f"{data_dir('sf0.01')}/image_uploads.parquet").where("not is_dir").collect()
-    assert len(got) == len(uploads)
-    by_key = {(r["archive_id"], r["member"]): r for r in uploads}
-    for r in got:
-        src = by_key[(r["archive_id"], r["member"])]
-        if src["boxes"] is None:
-            assert r["boxes"] is None and r["error"]
-        else:
-            assert r["error"] is None and len(r["boxes"]) == len(src["boxes"])
