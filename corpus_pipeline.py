@@ -26,8 +26,13 @@ from quarry.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language; a missing language label is filled in."""
-    found = identify_languages(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Documents in a recognised language; a missing language label is filled in.
+
+    Without any label no language can be learned: every document with a letter is kept, its language NULL."""
+    model = fit_languages(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

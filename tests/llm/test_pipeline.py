@@ -19,3 +19,8 @@ def test_stages_take_effect_and_keep_columns(spark, tmp_path):
     assert kept == [[1, 2, 3, 6], [1, 3, 6], [1, 6], [1, 6]]
     assert docs.where("doc_id = 6").first()["text"] == "write to <email> today please"
     assert {r["doc_id"] for r in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == {1, 6}
+
+
+def test_documents_without_language_labels_are_kept(spark, tmp_path):
+    docs = documents(spark, {1: "plain words", 2: "слова", 3: "12 !", 4: None, 5: ""})
+    assert {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {1: None, 2: None}
