@@ -37,10 +37,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates, once."""
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The first document of each group of near-duplicates, once: the smallest id, NULL last.
+
+    Rows are told apart by all their columns, so documents without an id, or different ones that share an id, are
+    grouped by their texts like any other."""
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    keyed = docs.withColumn("_row", row)
+    groups = near_duplicate_groups(keyed, "_row", shingle=3, max_bits=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

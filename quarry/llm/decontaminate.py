@@ -156,5 +156,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    return docs.join(contaminated_pairs(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents whose text contains no benchmark item, with all their columns, whatever their ids."""
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    found = contaminated_pairs(keyed, benchmark, "_text").select(F.col("doc_id").alias("_text")).distinct()
+    return keyed.join(found, "_text", "left_anti").select(docs.columns)

@@ -24,3 +24,16 @@ def test_stages_take_effect_and_keep_columns(spark, tmp_path):
 def test_documents_without_language_labels_are_kept(spark, tmp_path):
     docs = documents(spark, {1: "plain words", 2: "слова", 3: "12 !", 4: None, 5: ""})
     assert {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == {1: None, 2: None}
+
+
+def test_documents_without_an_id_or_with_a_shared_one_are_kept(spark, tmp_path):
+    item = "Which of the seven rivers that cross the northern plain is the longest and where does it reach the sea"
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [(None, "one text that has no id"), (None, "another text without any id"), (None, "a text with an id"), (7, "a text with an id"),
+             (7, "a different text of the same id"), (7, "a different text of the same id"), (7, item), (None, "so " + item)]
+    docs = corpus_pipeline.one_of_each_group(spark, documents(spark, texts), str(tmp_path))
+    clean = [(None, "another text without any id"), (None, "one text that has no id"), (7, "a different text of the same id"), (7, "a text with an id")]
+    order = lambda rows: sorted(rows, key=lambda r: (r[0] is not None, r[1]))
+    assert order((r["doc_id"], r["text"]) for r in docs.collect()) == order([*clean, (7, item), (None, "so " + item)])
+    left = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert order((r["doc_id"], r["text"]) for r in left.collect()) == clean
