@@ -186,17 +186,24 @@ def fit_span_weights(rounds: int = 12, rate: float = 0.3, decay: float = 1e-4) -
     return weights
 
 
+def _stretches(text: str, found: list[tuple[int, int, int]]) -> Iterator[re.Match]:
+    """Stretches that can hold an unusual spelling, in the parts of the text between the spans already ``found``."""
+    patterns = [_SPELLED] if any(mark in text for mark in _SPELLING_MARKS) else []
+    if any(d in text for d in "0123456789"):
+        patterns.append(_GROUPED)
+    at = 0
+    for start, end in [*sorted((s, e) for _, s, e in found), (len(text), len(text))]:
+        if start > at:
+            for pattern in patterns:
+                yield from pattern.finditer(text, at, start)
+        at = max(at, end)
+
+
 def added_spans(text: str, found: list[tuple[int, int, int]], weights: dict[str, float]) -> list[tuple[int, int, int]]:
-    """Spans that the random field adds to those already ``found``; they never overlap one another."""
-    taken = sorted((s, e) for _, s, e in found)
+    """Spans that the random field adds to those already ``found``, none of which they overlap."""
     out = []
-    stretches = list(_SPELLED.finditer(text)) if any(mark in text for mark in _SPELLING_MARKS) else []
-    if any(d in text for d in "0123456789"):
-        stretches += _GROUPED.finditer(text)
-    for match in stretches:
-        start, end = match.span()
-        if any(s < end and start < e for s, e in taken):
-            continue
+    for match in _stretches(text, found):
+        start = match.start()
         before = re.search(r"([^\W\d_]+)\W*\Z", text[max(0, start - 24):start])
         n, segments = _candidates(match.group(), before[1] if before else "")
         if segments:

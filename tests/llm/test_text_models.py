@@ -104,6 +104,14 @@ def test_unusual_spellings_are_added_and_dates_are_not():
         assert mask_text(clean, weights) == clean
 
 
+def test_values_beside_strict_matches_are_found():
+    # Made-up data.
+    weights = fit_span_weights()
+    assert mask_text("(415) 555-0132 10.0.0.1", weights) == "<phone> <ip>"
+    assert mask_text("10.0.0.1 (415) 555-0132 jo@example.org", weights) == "<ip> <phone> <email>"
+    assert mask_text("10.0.0.1 2024-01-15 12:30:11", weights) == "<ip> 2024-01-15 12:30:11"
+
+
 def test_masking_keeps_all_else(spark):
     docs = documents(spark, {1: "mail jo@example.org, zip(zlib)", 2: None, 3: "", 4: str(zlib.crc32(b"x"))})
     assert {r["doc_id"]: r["text"] for r in masked(docs).collect()} == {1: "mail <email>, zip(zlib)", 2: None, 3: "", 4: str(zlib.crc32(b"x"))}
