@@ -19,7 +19,7 @@ from quarry.llm.lattice import Lattice, PieceTable, read_pieces, split_words
 from quarry.sources.tables import read_table
 
 UNKNOWN = "und"
-# The models are fitted on about this many labelled documents, drawn by a hash of the id.
+# Each language is fitted on all of its labelled documents, or on about this many drawn by a hash of id and text.
 FIT_DOCUMENTS = 6_000
 FIT_ROUNDS = 2
 # Added to each piece's expected count, in proportion to the vocabulary's own weights.
@@ -29,15 +29,21 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 def fit_languages(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
                   fit_documents: int = FIT_DOCUMENTS, tokenizer_dir: str | None = None):
-    """Languages, table of pieces and log-likelihood model from documents whose language is known."""
+    """Languages, table of pieces and log-likelihood model from documents whose language is known.
+
+    Every language that labels a text is learned, from at most about ``fit_documents`` documents of its own."""
     spark = labelled.sparkSession
     pieces = read_pieces(tokenizer_dir)
     table = PieceTable.build(list(pieces))
     start = table.weights(pieces)
-    rows = labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
-    share = fit_documents / max(1, rows.count())
-    sample = (rows.where(F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(1 << 30)) < int(min(1, share) * (1 << 30)))
-              .select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")))
+    rows = (labelled.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull())
+            .select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text"),
+                    F.pmod(F.xxhash64(id_column, text_column), F.lit(1 << 30)).alias("draw")))
+    # The lowest draw of a language is always taken.
+    limits = [(lang, max(lowest, int(min(1, fit_documents / n) * (1 << 30)))) for lang, n, lowest in
+              rows.groupBy("lang").agg(F.count("*"), F.min("draw")).collect()]
+    sample = (rows.join(F.broadcast(spark.createDataFrame(limits, "lang string, last long")), "lang")
+              .where("draw <= last").select("lang", "text"))
     fitted: dict[str, np.ndarray] = {}
     for _ in range(FIT_ROUNDS):
         model = spark.sparkContext.broadcast((table, start, dict(fitted)))

@@ -48,6 +48,15 @@ def test_languages_of_unseen_texts(spark):
     assert identify_languages(docs, fit_languages(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    texts = {i: "the of and to with that" for i in range(3_000)} | {5_000: "der die und nicht mit sich", 5_001: "les des une dans pour"}
+    docs = documents(spark, texts, {i: "en" for i in range(3_000)} | {5_000: "de", 5_001: "fr"})
+    model = fit_languages(docs, fit_documents=20)
+    assert model[0] == ["de", "en", "fr"]
+    rare = identify_languages(docs.where("doc_id >= 5000"), model)
+    assert {r["doc_id"]: r["lang_pred"] for r in rare.collect()} == {5_000: "de", 5_001: "fr"}
+
+
 def test_scores_equal_plain_counts(spark):
     texts = {i: t for i, t in enumerate(["a b a c", "A new word", None, "", "b b b", "unseen words here", "a b"] * 3)}
     training = F.col("doc_id") % 4 != 1
