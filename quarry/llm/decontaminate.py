@@ -6,6 +6,9 @@ follows an item counts only if its slots are consistent: wherever the item repea
 repeats the value it has in that place. A document is contaminated by an item when such stretches cover at
 least 0.8 of the item's windows.
 
+A capitalised word at the start of a sentence may be a name or not. Texts are compared under both readings: with
+all such words as they are, and with all of them as names.
+
 A bit map of the benchmark's window hashes, of bounded size, goes to all tasks and drops nearly all windows of
 clean documents before the join; it never drops a match.
 """
@@ -53,8 +56,13 @@ def _word_hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_word_hashes(UNITS))
 
 
-def template_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code of every template word, where it starts and ends in the UTF-8 text, and whether it is a slot."""
+# The readings of capitalised words at the start of a sentence, as bits.
+_PLAIN, _AS_NAMES = 1, 2
+
+
+def template_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code of every template word, where it starts and ends in the UTF-8 text, whether it is a slot, and whether
+    it is a name only if capitalised words at the start of a sentence are."""
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     digit = _DIGIT[data]
     # A separator inside a number belongs to it: 1,024 and 3.5 are one word each.
@@ -64,7 +72,7 @@ def template_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if not len(starts):
         none = np.zeros(0, dtype=np.int64)
-        return none.astype(np.uint64), none, none, none.astype(bool)
+        return none.astype(np.uint64), none, none, none.astype(bool), none.astype(bool)
     lower = _LOWER[data]
     accented = np.r_[False, data[:-1] == 0xC3] & (data >= 0x80) & (data <= 0x9E)
     lower = np.where(accented, lower + np.uint8(32), lower)
@@ -74,50 +82,64 @@ def template_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     upper = ((data[starts] >= 65) & (data[starts] <= 90)) | ((data[starts] == 0xC3) & accented[np.minimum(starts + 1, len(data) - 1)])
     number = digit[starts]
     unit = np.r_[False, number[:-1]] & np.isin(codes, _UNIT_HASHES)
-    name = upper & ~first_in_sentence & ~unit
+    capital = upper & ~unit
+    name = capital & ~first_in_sentence
     codes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, codes)))
-    return codes, starts, ends, number | unit | name
+    return codes, starts, ends, number | unit | name, capital & first_in_sentence
 
 
-def template_windows(text: str) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash of each window of template words, and the words' starts, ends and slot marks."""
-    codes, starts, ends, slots = template_words(text)
-    n = len(codes) - WINDOW + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64), (starts, ends, slots)
-    total = np.zeros(n, dtype=np.uint64)
+def _window_hashes(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    mixed, total = mix(codes), np.zeros(len(at), dtype=np.uint64)
     for k in range(WINDOW):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + mix(codes[k:k + n])
-    return mix(total), (starts, ends, slots)
+        total = total * np.uint64(0x9E3779B97F4A7C15) + mixed[at + k]
+    return mix(total)
+
+
+def template_windows(text: str):
+    """Hash, first word and readings of each window of template words, the number of windows, and the words'
+    starts, ends, slot marks and marks of possible names.
+
+    A window with a possible name comes once for each reading, any other window once for both."""
+    codes, starts, ends, slots, maybe = template_words(text)
+    n = max(0, len(codes) - WINDOW + 1)
+    at = np.arange(n)
+    before = np.r_[0, np.cumsum(maybe)]
+    twice = np.flatnonzero(before[WINDOW:WINDOW + n] > before[:n])
+    readings = np.full(n, _PLAIN | _AS_NAMES)
+    readings[twice] = _PLAIN
+    hashes = np.r_[_window_hashes(codes, at), _window_hashes(np.where(maybe, _NAME, codes), twice)]
+    return hashes, np.r_[at, twice], np.r_[readings, np.full(len(twice), _AS_NAMES)], n, (starts, ends, slots, maybe)
 
 
 def _window_rows(frame: DataFrame, id_column: str, text_column: str, bit_map=None) -> DataFrame:
-    """``id, hash, at, slots, n_windows``: the windows of each text (those in the bit map, if one is given)."""
+    """``id, hash, at, readings, slots, n_windows``: the windows of each text (those in the bit map, if one is given)."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"].tolist(), batch["text"].tolist(), strict=True):
-                hashes, (starts, ends, slots) = template_windows(text)
-                at = np.arange(len(hashes))
+                hashes, first, readings, n_windows, (starts, ends, slots, maybe) = template_windows(text)
+                found = np.arange(len(hashes))
                 if bit_map is not None:
                     table, bits = bit_map.value
                     cell = hashes >> np.uint64(64 - bits)
-                    at = np.flatnonzero(table[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1)
-                if not len(at):
+                    found = np.flatnonzero(table[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1)
+                if not len(found):
                     continue
-                data = text.encode() if slots.any() else b""
-                for i in at.tolist():
-                    values = [data[starts[j]:ends[j]].decode(errors="replace").lower() for j in range(i, i + WINDOW) if slots[j]]
-                    rows.append((key, int(hashes[i].view(np.int64)), i, values, len(hashes)))
+                data = text.encode()
+                for i in found.tolist():
+                    at, reading = int(first[i]), int(readings[i])
+                    values = [data[starts[j]:ends[j]].decode(errors="replace").lower() for j in range(at, at + WINDOW)
+                              if slots[j] or reading == _AS_NAMES and maybe[j]]
+                    rows.append((key, int(hashes[i].view(np.int64)), at, reading, values, n_windows))
                 if len(rows) > 20_000:
-                    yield pd.DataFrame(rows, columns=["id", "hash", "at", "slots", "n_windows"])
+                    yield pd.DataFrame(rows, columns=["id", "hash", "at", "readings", "slots", "n_windows"])
                     rows = []
-            yield pd.DataFrame(rows, columns=["id", "hash", "at", "slots", "n_windows"])
+            yield pd.DataFrame(rows, columns=["id", "hash", "at", "readings", "slots", "n_windows"])
 
     kind = frame.schema[id_column].dataType.simpleString()
     return (frame.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-            .mapInPandas(scan, f"id {kind}, hash long, at long, slots array<string>, n_windows long"))
+            .mapInPandas(scan, f"id {kind}, hash long, at long, readings int, slots array<string>, n_windows long"))
 
 
 def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -136,10 +158,13 @@ def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     np.bitwise_or.at(table, np.array(cells, dtype=np.int64) >> 3,
                      (1 << (np.array(cells, dtype=np.int64) & 7)).astype(np.uint8))
     found = _window_rows(docs, id_column, text_column, spark.sparkContext.broadcast((table, bits)))
-    matched = (found.select(F.col("id").alias("doc_id"), "hash", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"))
-               .join(items.withColumnRenamed("id", "item_id"), "hash"))
+    matched = (found.select(F.col("id").alias("doc_id"), "hash", F.col("at").alias("doc_at"), F.col("slots").alias("doc_slots"),
+                            F.col("readings").alias("doc_readings"))
+               .join(items.withColumnRenamed("id", "item_id"), "hash")
+               .withColumn("reading", F.explode(F.filter(F.array(F.lit(_PLAIN), F.lit(_AS_NAMES)), lambda r: r.bitwiseAND(
+                   F.col("readings")).bitwiseAND(F.col("doc_readings")) != 0))))
     # Stretches in which document and item run in step, and how the item's slot values map to the document's.
-    stretches = (matched.groupBy("doc_id", "item_id", "n_windows", (F.col("doc_at") - F.col("at")).alias("shift"))
+    stretches = (matched.groupBy("doc_id", "item_id", "n_windows", "reading", (F.col("doc_at") - F.col("at")).alias("shift"))
                  .agg(F.collect_set("at").alias("covered"),
                       F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("a"), F.col("doc_slots").alias("b")))))
                       .alias("pairs")))

@@ -85,3 +85,10 @@ def test_contamination_is_found_also_with_other_values(spark):
     assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == {3, 4, 5, 6, 7}
     assert contaminated_pairs(docs, bench.limit(0)).count() == 0
     assert contaminated_pairs(docs.limit(0), bench).count() == 0
+
+
+def test_contamination_is_found_with_other_names_at_sentence_starts(spark):
+    item = "Tom has 5 apples. Tom buys 3 more apples. How many apples does Tom have?"
+    texts = {1: item.replace("Tom", "Anna"), 2: item, 3: "He has 5 pears. She buys 3 more. How many are there?"}
+    bench = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert {r["doc_id"] for r in contaminated_pairs(documents(spark, texts), bench).collect()} == {1, 2}
