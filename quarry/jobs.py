@@ -168,6 +168,8 @@ JOBS: dict[str, Job] = {
                              "Five k-means customer segments by order count and spend."),
     "dbscan_points": Job(clustering.dbscan_points, None, "Density clusters of passengers by age and fare."),
     "dbscan_summary": Job(clustering.dbscan_summary, None, "Counts of clusters, noise, core and border points."),
+    "single_linkage": Job(clustering.single_linkage, None,
+                          "Passengers merged by their closest ages and fares until five groups are left."),
     "list_image_members": Job(images.list_image_members, images.LIST_IMAGE_MEMBERS_SQL,
                               "File members of uploaded archives with their sizes."),
     "person_detections": Job(images.person_detections, images.PERSON_DETECTIONS_SQL,

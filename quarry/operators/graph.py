@@ -43,3 +43,37 @@ def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             break
         previous_total = total
     return labels
+
+
+def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
+    """The rows of ``edges`` (``src, dst, weight``) that form its minimum spanning forest; equal weights are taken in
+    the order of ``src, dst``.
+
+    In every round each component picks its shortest edge to another one, and components that picked each other
+    become one, which at least halves their number."""
+    left = checkpointed(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), F.struct("weight", "src", "dst").alias("edge"))
+                        .where("a <> b"))
+    forest = left.select("edge").limit(0)
+    while not left.isEmpty():
+        ends = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b"), "edge"))
+        picked = checkpointed(ends.groupBy("a").agg(F.min(F.struct("edge", "b")).alias("pick")).select("a", "pick.*"))
+        forest = forest.unionByName(picked.select("edge").distinct())
+        # Picks form trees whose only circle is a pair that picked the same edge; its smaller one becomes the root.
+        root = _followed(picked.select("a", "b"), lambda: F.when(F.col("next") == F.col("a"), F.least("a", "b")).otherwise(F.col("b")))
+        while True:
+            further = _followed(root, lambda: F.col("next"))
+            if further.exceptAll(root).isEmpty():
+                break
+            root = further
+        moved = left
+        for end in "ab":
+            moved = moved.join(root.select(F.col("a").alias(end), F.col("b").alias(f"root_{end}")), end)
+        left = checkpointed(moved.where("root_a <> root_b").groupBy(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+                            .agg(F.min("edge").alias("edge")))
+    return forest.distinct().select("edge.src", "edge.dst", "edge.weight")
+
+
+def _followed(parents: DataFrame, parent) -> DataFrame:
+    """``a, b`` with a new parent b, computed by ``parent`` from a, b and ``next``, the parent of b."""
+    after = parents.select(F.col("a").alias("b"), F.col("b").alias("next"))
+    return checkpointed(parents.join(after, "b").select("a", parent().alias("b")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import kmeans as km
+from quarry.operators import linkage
 from quarry.operators.dbscan import dbscan
 from quarry.operators.stats import mean_std_pop, standard_scaled
 from quarry.plans import retail
@@ -141,6 +142,13 @@ def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if((F.col("cluster") >= 0) & ~F.col("is_core")).alias("n_border"))
 
 
+# ------------------------------------------------------------------------------------------ linkage
+def single_linkage(spark: SparkSession, data_dir: str, clusters: int = K) -> DataFrame:
+    """Passengers merged by their closest ages and fares until ``clusters`` groups are left."""
+    found = linkage.single_linkage(passenger_points(spark, data_dir), clusters, id_col="passenger_id", x_col="age", y_col="fare")
+    return found.withColumnRenamed("id", "passenger_id")
+
+
 KMEANS_ONE_STEP_SQL = f"""
 WITH pts AS (SELECT passenger_id, age, fare FROM passengers WHERE age IS NOT NULL AND fare IS NOT NULL),
 c AS (SELECT CAST(row_number() OVER (ORDER BY passenger_id) - 1 AS INTEGER) AS k, age AS ca, fare AS cf
