@@ -2,25 +2,20 @@
 images that show people into one output archive per upload.
 
 Detection filtering and annotation are JVM array expressions (``posexplode`` of the box list, filters,
-casts). Packing streams members into ZIP files from Arrow batches: rows are hash-partitioned by archive and
-sorted within partitions, so each task writes its archives one after another and holds one batch of
-members at a time, not a whole archive. Archives are written under a folder of the shared checkpoint
-storage (``spark.checkpoint.dir``) and read back to verify their member lists.
+casts). Packing goes through the ``zip_archives`` data source: each task writes its archives one after another to
+the shared storage of ``spark.checkpoint.dir``, and the written archives are read back to verify their member lists.
 """
 
 from __future__ import annotations
 
-import io
-import os
 import uuid
-import zipfile
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import format_two_decimals_half_even
-from quarry.session import scratch_dir
+from quarry.session import checkpointed, scratch_dir
+from quarry.sources.archives import write_zip_archives, zip_member_lists
 from quarry.sources.tables import read_table
 
 PERSON_CLASS = 0
@@ -71,46 +66,24 @@ def upload_errors_df(uploads: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------------------------ packing
 def pack_archives(members: DataFrame, archive_ids: DataFrame, out_dir: str) -> DataFrame:
-    """Write one ZIP per archive id under ``out_dir`` holding its (member, content) rows under their
-    original names; archives without members get an empty ZIP. Returns (archive_id, n_members), where
-    n_members is read back from the written file and checked against what was written."""
-    markers = archive_ids.select("archive_id", F.lit(None).cast("string").alias("member"),
-                                 F.lit(None).cast("binary").alias("content"))
-    rows = members.select("archive_id", "member", "content").unionByName(markers)
-    ordered = rows.repartition("archive_id").sortWithinPartitions("archive_id", F.col("member").asc_nulls_first())
-    target_dir = out_dir
-
-    def task(batches):
-        current, zf, tmp_path, written = None, None, None, []
-        results = []
-
-        def close():
-            zf.close()
-            final = os.path.join(target_dir, f"archive_{current}.zip")
-            os.replace(tmp_path, final)
-            with zipfile.ZipFile(final) as check:
-                names = check.namelist()
-            if sorted(names) != sorted(written):
-                raise RuntimeError(f"archive {current}: wrote {len(written)} members, read back {len(names)}")
-            results.append((current, len(names)))
-
-        os.makedirs(target_dir, exist_ok=True)
-        for pdf in batches:
-            for aid, member, content in zip(pdf["archive_id"], pdf["member"], pdf["content"]):
-                if aid != current:
-                    if zf is not None:
-                        close()
-                    current, written = int(aid), []
-                    tmp_path = os.path.join(target_dir, f".archive_{current}.{uuid.uuid4().hex}.tmp")
-                    zf = zipfile.ZipFile(tmp_path, "w", zipfile.ZIP_DEFLATED)
-                if member is not None:
-                    zf.writestr(member, bytes(content) if content is not None else b"")
-                    written.append(member)
-        if zf is not None:
-            close()
-        yield pd.DataFrame(results, columns=["archive_id", "n_members"])
-
-    return ordered.mapInPandas(task, "archive_id bigint, n_members bigint")
+    """Write one ZIP per archive id under ``out_dir`` holding its (member, content) rows under their original names;
+    archives without members get an empty ZIP. Returns (archive_id, n_members), read back from the written files, and
+    fails if a file does not list exactly its members."""
+    name = F.concat(F.lit("archive_"), F.col("archive_id").cast("string"), F.lit(".zip")).alias("archive")
+    named = archive_ids.select("archive_id", name)
+    write_zip_archives(members.select(name, "member", "content"), named, out_dir)
+
+    def summed(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.groupBy("archive").agg(F.count("member").alias(f"n{suffix}"),
+                                           F.sum(F.xxhash64("member").cast("decimal(38,0)") * F.col("member").isNotNull().cast("int")).alias(f"names{suffix}"))
+
+    written = checkpointed(named.join(summed(zip_member_lists(named, out_dir), ""), "archive"))
+    differs = (written.join(summed(members.select(name, "member"), "_sent"), "archive", "left")
+               .where((F.col("n") != F.coalesce("n_sent", F.lit(0))) | (F.col("names") != F.coalesce("names_sent", F.lit(0)))))
+    wrong = differs.select("archive").limit(5).collect()
+    if wrong:
+        raise RuntimeError(f"archives that do not list the members written to them: {', '.join(r[0] for r in wrong)}")
+    return written.select("archive_id", F.col("n").alias("n_members"))
 
 
 def manifest_df(uploads: DataFrame) -> DataFrame:
@@ -143,8 +116,7 @@ def pack_result_archives(spark: SparkSession, data_dir: str, out_dir: str | None
     manifest = manifest_df(uploads)
     members = (manifest.join(uploads.select("archive_id", "member", "content"), ["archive_id", "member"])
                .select("archive_id", "member", "content"))
-    result = pack_archives(members, uploads.select("archive_id").distinct(), out_dir or _output_dir(spark))
-    return spark.createDataFrame(result.collect(), "archive_id bigint, n_members bigint")
+    return pack_archives(members, uploads.select("archive_id").distinct(), out_dir or _output_dir(spark))
 
 
 def detect_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,11 +127,9 @@ def detect_archives(spark: SparkSession, data_dir: str, out_dir: str | None = No
     manifest = manifest_df(uploads)
     target = out_dir or _output_dir(spark)
     images = manifest.join(uploads.select("archive_id", "member", "content"), ["archive_id", "member"])
-    written = pack_archives(images.select("archive_id", "member", "content"),
-                            uploads.select("archive_id").distinct(), target)
-    written.collect()
-    annotations_df(uploads).write.mode("overwrite").parquet(os.path.join(target, "annotations"))
-    upload_errors_df(uploads).write.mode("overwrite").parquet(os.path.join(target, "errors"))
+    pack_archives(images.select("archive_id", "member", "content"), uploads.select("archive_id").distinct(), target)
+    annotations_df(uploads).write.mode("overwrite").parquet(f"{target}/annotations")
+    upload_errors_df(uploads).write.mode("overwrite").parquet(f"{target}/errors")
     return manifest.select("archive_id", "member", "n_people")
 
 

@@ -5,6 +5,7 @@ folders, HDFS, S3, GCS and Azure storage from every task."""
 
 from __future__ import annotations
 
+import io
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +27,41 @@ def open_storage(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
+class _Readable(io.RawIOBase):
+    """An Arrow file that refuses a position before its start the way Python's own files do."""
+
+    def __init__(self, file):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        return self._file.readinto(buffer)
+
+    def tell(self) -> int:
+        return self._file.tell()
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        start = {io.SEEK_SET: 0, io.SEEK_CUR: self._file.tell(), io.SEEK_END: self._file.size()}[whence]
+        if start + offset < 0:
+            raise OSError("position before the start of the file")
+        return self._file.seek(start + offset)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def open_to_read(location: str) -> io.BufferedReader:
+    """A file to read from any position, for libraries that expect one of Python's own."""
+    storage, path = open_storage(location)
+    return io.BufferedReader(_Readable(storage.open_input_file(path)))
+
+
 @contextmanager
 def whole_file(location: str) -> Iterator:
     """A stream to a file that appears under its name only once it is complete.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,6 +54,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, with_position: boo
     return df
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Columns ``schema`` of the Parquet table at ``path``, on any storage that Spark reaches; None if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def position_struct() -> "F.Column":
     """File order as one comparable value (file name, then row index)."""
     return F.struct(*[F.col(c) for c in POSITION_COLUMNS])

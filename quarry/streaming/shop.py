@@ -9,7 +9,6 @@ checkpoint storage unless a folder is given.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 
 from quarry.plans import retail
 from quarry.session import scratch_dir, ship_package
-from quarry.sources.tables import POSITION_COLUMNS, RAW_SHOP_SCHEMAS, read_table, stream_path
+from quarry.sources.tables import POSITION_COLUMNS, RAW_SHOP_SCHEMAS, read_if_written, read_table, stream_path
 
-ITEM_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity"]
+SUMMARY_SCHEMA = "order_date date, total_orders bigint, total_products bigint, total_revenue double"
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,10 +28,6 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
                     F.col("_metadata.row_index").alias(POSITION_COLUMNS[1])))
 
 
-def _batches_written(path: str) -> bool:
-    return os.path.isdir(path) and any(n.startswith("batch_id=") for n in os.listdir(path))
-
-
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -42,25 +37,24 @@ def order_items_stream_clean(spark: SparkSession, data_dir: str, out_dir: str |
     """Append each accepted order line once: the first arrival of an order_item_id wins, lines with NULL
     ids or unknown raw parents are dropped, negative quantities become NULL."""
     out = out_dir or scratch_dir(spark, f"order_items_stream/{uuid.uuid4().hex}")
-    items_path, seen_path = os.path.join(out, "items"), os.path.join(out, "seen")
+    items_path, seen_path = f"{out}/items", f"{out}/seen"
     raw_orders = read_table(spark, data_dir, "raw_orders", schema=RAW_SHOP_SCHEMAS["raw_orders"])
     raw_products = read_table(spark, data_dir, "raw_products", schema=RAW_SHOP_SCHEMAS["raw_products"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # An id counts as arrived also when its line was rejected, so a later copy cannot take its place.
         arrived = batch.select("order_item_id").where("order_item_id is not null").distinct()
-        if _batches_written(seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("order_item_id")
-            batch = batch.join(seen, "order_item_id", "left_anti")
+        seen = read_if_written(spark, seen_path, "order_item_id bigint, batch_id bigint")
+        if seen is not None:
+            batch = batch.join(seen.where(F.col("batch_id") < batch_id).select("order_item_id"), "order_item_id", "left_anti")
         cleaned = retail.clean_order_items_df(batch, raw_orders, raw_products)
-        arrived.write.mode("overwrite").parquet(os.path.join(seen_path, f"batch_id={batch_id}"))
-        cleaned.write.mode("overwrite").parquet(os.path.join(items_path, f"batch_id={batch_id}"))
+        arrived.write.mode("overwrite").parquet(f"{seen_path}/batch_id={batch_id}")
+        cleaned.write.mode("overwrite").parquet(f"{items_path}/batch_id={batch_id}")
 
     _run(_stream(spark, data_dir, "raw_order_items").writeStream.foreachBatch(process),
-         os.path.join(out, "_checkpoint"))
-    if not _batches_written(items_path):
-        return spark.createDataFrame([], "order_item_id bigint, order_id bigint, product_id bigint, quantity bigint")
-    return spark.read.parquet(items_path).select(*ITEM_COLUMNS)
+         f"{out}/_checkpoint")
+    accepted = read_if_written(spark, items_path, RAW_SHOP_SCHEMAS["raw_order_items"])
+    return spark.createDataFrame([], RAW_SHOP_SCHEMAS["raw_order_items"]) if accepted is None else accepted
 
 
 def daily_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,18 +64,18 @@ def daily_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     summary is rebuilt from the state, so a late order update (a newer version of an order) moves that
     order's contribution to its new day or removes it."""
     out = out_dir or scratch_dir(spark, f"daily_orders_stream/{uuid.uuid4().hex}")
-    state = {name: os.path.join(out, "state", name) for name in ("raw_orders", "raw_order_items")}
-    summary_path = os.path.join(out, "daily_orders")
+    state = {name: f"{out}/state/{name}" for name in ("raw_orders", "raw_order_items")}
+    summary_path = f"{out}/daily_orders"
     raw_customers = read_table(spark, data_dir, "raw_customers", with_position=True,
                                schema=RAW_SHOP_SCHEMAS["raw_customers"])
     raw_products = read_table(spark, data_dir, "raw_products", with_position=True,
                               schema=RAW_SHOP_SCHEMAS["raw_products"])
 
     def rebuild() -> None:
-        if not all(_batches_written(p) for p in state.values()):
+        orders, items = (read_if_written(spark, path, f"{RAW_SHOP_SCHEMAS[name]}, _src_file string, _src_row bigint")
+                         for name, path in state.items())
+        if orders is None or items is None:
             return
-        orders = spark.read.parquet(state["raw_orders"]).drop("batch_id")
-        items = spark.read.parquet(state["raw_order_items"]).drop("batch_id")
         summary = retail.daily_orders_summary_df(
             retail.clean_orders_df(orders, raw_customers),
             retail.clean_order_items_df(items, orders, raw_products),
@@ -90,15 +84,13 @@ def daily_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def appender(name):
         def process(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(os.path.join(state[name], f"batch_id={batch_id}"))
+            batch.write.mode("overwrite").parquet(f"{state[name]}/batch_id={batch_id}")
             rebuild()
         return process
 
     for name in ("raw_orders", "raw_order_items"):
         _run(_stream(spark, data_dir, name).writeStream.foreachBatch(appender(name)),
-             os.path.join(out, "_checkpoint", name))
+             f"{out}/_checkpoint/{name}")
     rebuild()
-    if not os.path.isdir(summary_path):
-        return spark.createDataFrame([], "order_date date, total_orders bigint, total_products bigint, "
-                                         "total_revenue double")
-    return spark.read.parquet(summary_path)
+    summary = read_if_written(spark, summary_path, SUMMARY_SCHEMA)
+    return spark.createDataFrame([], SUMMARY_SCHEMA) if summary is None else summary
