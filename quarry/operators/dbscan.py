@@ -6,6 +6,8 @@
   each other, without comparing any pair inside it.
 * Points of the other (sparse) cells count their neighbours with an equi-join on the 5 x 5 block of
   surrounding cells and an exact distance filter.
+* Two neighbouring dense cells are connected if their closest points are within eps; the search for these stops as
+  soon as that is clear (``quarry.operators.proximity``), so it takes little longer for fuller cells.
 * Core points within eps of each other are joined into clusters (``min_label_components``); clusters are
   numbered by their smallest core id; a border point joins the lowest-numbered cluster among the core
   points within eps of it; everything else is noise (-1).
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import min_label_components
+from quarry.operators.proximity import closest_points, neighbouring_cells
 from quarry.operators.splits import rank_within
 from quarry.session import checkpointed
 
@@ -46,8 +49,7 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, id_col: str = "id",
     coords = checkpointed(coords.join(cells, ["cx", "cy"]).withColumn("dense", F.col("cell_n") >= min_samples))
 
     other = coords.select(F.col("cid").alias("cid2"), F.col("x").alias("x2"), F.col("y").alias("y2"),
-                          F.col("m").alias("m2"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy"),
-                          F.col("dense").alias("dense2"), F.col("cell_rep").alias("rep2"))
+                          F.col("m").alias("m2"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))
     dist2 = (F.col("x") - F.col("x2")) * (F.col("x") - F.col("x2")) + \
             (F.col("y") - F.col("y2")) * (F.col("y") - F.col("y2"))
 
@@ -58,7 +60,7 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, id_col: str = "id",
                 .where((F.col("cid") != F.col("cid2")) & (dist2 <= F.lit(eps2))))
 
     sparse = coords.where(~F.col("dense"))
-    sparse_pairs = checkpointed(near(sparse).select("cid", "cid2", "m2", "dense2", "rep2"))
+    sparse_pairs = checkpointed(near(sparse).select("cid", "cid2", "m2"))
     counts = (sparse.select("cid", "m").join(
         sparse_pairs.groupBy("cid").agg(F.sum("m2").alias("_nb")), "cid", "left")
         .select("cid", (F.col("m") + F.coalesce("_nb", F.lit(0))).alias("n_near")))
@@ -70,20 +72,17 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, id_col: str = "id",
     cores = core_flags.where("core")
 
     # Edges between core coordinates: dense cells as stars to their representative, sparse core pairs,
-    # and pairs between core points of neighbouring dense cells.
+    # and pairs of dense cells whose closest points are within eps.
     star = cores.where("dense").select(F.col("cid").alias("src"), F.col("cell_rep").alias("dst"))
     core_ids = cores.select(F.col("cid").alias("cid2"))
     sparse_core_pairs = (sparse_pairs.join(cores.select("cid"), "cid", "left_semi")
                          .join(core_ids, "cid2", "left_semi")
                          .select(F.col("cid").alias("src"), F.col("cid2").alias("dst")))
-    dense_coords = coords.where("dense")
-    dense_pairs = (dense_coords.select("cid", "x", "y", "cx", "cy", "cell_rep")
-                   .select("*", F.explode(_offsets()).alias("o"))
-                   .select("cid", "x", "y", "cell_rep", (F.col("cx") + F.col("o.dx")).alias("ncx"),
-                           (F.col("cy") + F.col("o.dy")).alias("ncy"))
-                   .join(other.where("dense2"), ["ncx", "ncy"])
-                   .where((F.col("cell_rep") < F.col("rep2")) & (dist2 <= F.lit(eps2)))
-                   .select(F.col("cell_rep").alias("src"), F.col("rep2").alias("dst")).distinct())
+    dense_cells = coords.where("dense").select("cx", "cy", F.col("cell_rep").alias("root")).distinct()
+    neighbours = neighbouring_cells(dense_cells, eps, eps).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"), "root_a", "root_b")
+    dense_pairs = (closest_points(coords.where("dense").select(F.col("cell_rep").alias("root"), F.col("cid").alias("id"), "x", "y"),
+                                  neighbours, eps, any_within_reach=True)
+                   .select(F.col("a").alias("src"), F.col("b").alias("dst")))
     edges = checkpointed(star.unionByName(sparse_core_pairs).unionByName(dense_pairs))
     comps = min_label_components(cores.select(F.col("cid").alias("v")), edges)
 

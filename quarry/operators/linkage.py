@@ -13,29 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import min_label_components, minimum_spanning_forest
-from quarry.operators.proximity import closest_points
+from quarry.operators.proximity import closest_points, in_cells, neighbouring_cells
 from quarry.session import checkpointed
 
 SHRINK = 4
-# Cells are a little smaller than their diagonal allows, so that rounding cannot part two of their points.
-SAFE = 1 - 1e-9
-
-
-def in_cells(coords: DataFrame, diagonal: float) -> DataFrame:
-    """Adds ``cx, cy``, the square cell of each row (``id, x, y``), and ``root``, the smallest id in that cell."""
-    side = diagonal / math.sqrt(2) * SAFE
-    placed = coords.select("id", "x", "y", F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"))
-    return placed.join(placed.groupBy("cx", "cy").agg(F.min("id").alias("root")), ["cx", "cy"])
-
-
-def neighbouring_cells(cells: DataFrame, diagonal: float, reach: float) -> DataFrame:
-    """``root_a, root_b``: each two cells (``cx, cy, root``) that can hold points within ``reach``, once."""
-    steps = math.ceil(reach / (diagonal / math.sqrt(2) * SAFE))
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                        for dx in range(steps + 1) for dy in range(-steps, steps + 1) if (dx, dy) > (0, 0)])
-    near = (cells.select(F.col("root").alias("root_a"), "cx", "cy", F.inline(offsets))
-            .select("root_a", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")))
-    return near.join(cells.select("cx", "cy", F.col("root").alias("root_b")), ["cx", "cy"]).select("root_a", "root_b")
 
 
 def _components(coords: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from quarry.operators.dbscan import dbscan
 from quarry.operators.graph import minimum_spanning_forest
 from quarry.operators.linkage import single_linkage
 from quarry.operators.proximity import closest_points
@@ -103,3 +104,16 @@ def test_spanning_forest_equals_kruskal(spark):
             want.add((a, b, w))
     found = minimum_spanning_forest(spark.createDataFrame([(a, b, w) for (a, b), w in edges.items()], "src long, dst long, weight long"))
     assert {tuple(r) for r in found.collect()} == want
+
+
+def test_density_clusters_of_dense_neighbours_are_fast(spark):
+    """Two neighbouring cells of 100,000 points each that touch, and two that are a little too far apart."""
+    def two(gap, first, y):
+        return spark.range(first, first + 200_000).selectExpr(
+            "id", f"0.2 * rand({first}) + (0.2 + {gap}) * (id % 2) as x", f"{y} + 0.2 * rand({first + 1}) as y")
+
+    start = time.time()
+    found = dbscan(two(0.05, 0, 0.0).unionByName(two(0.6, 200_000, 9.0)), 0.5, 4)
+    groups = {tuple(r) for r in found.selectExpr("id >= 200000 as far", "id % 2 as side", "cluster").distinct().collect()}
+    assert groups == {(False, 0, 0), (False, 1, 0), (True, 0, 1), (True, 1, 2)}
+    assert time.time() - start < 120
