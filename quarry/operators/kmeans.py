@@ -185,19 +185,50 @@ def assign_column(cols: Sequence[str], centroids: np.ndarray) -> Column:
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
-def seeded_distinct_starts(points: DataFrame, cols: Sequence[str], k: int, runs: int,
-                           seed: int) -> list[np.ndarray]:
-    """For each run, k distinct points (distinct coordinates) chosen by a seeded hash.
-
-    Each run keeps its k lowest hashes with a per-run row_number filter, which Spark evaluates as a
-    partial top-k before the shuffle."""
+def seeded_distinct_starts(points: DataFrame, cols: Sequence[str], k: int, seed: int) -> np.ndarray:
+    """k distinct points (distinct coordinates) chosen by a seeded hash."""
     distinct = points.select(*cols).distinct()
-    with_run = distinct.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-    key = F.xxhash64(F.lit(seed).cast("long"), F.col("run"), *[F.col(c) for c in cols])
-    w = Window.partitionBy("run").orderBy(key, *cols)
-    chosen = with_run.select("run", *cols, F.row_number().over(w).alias("_r")).where(F.col("_r") <= k)
-    rows = chosen.collect()
+    key = F.xxhash64(F.lit(seed).cast("long"), F.lit(0), *[F.col(c) for c in cols])
+    return np.array([[float(r[c]) for c in cols] for r in distinct.orderBy(key, *cols).limit(k).collect()], dtype=float)
+
+
+def draw_keys(x: np.ndarray, run_seeds: np.ndarray) -> np.ndarray:
+    """A pseudo-random 64-bit key for each run and point; equal points have equal keys."""
+    key = np.zeros(len(x), dtype=np.uint64)
+    for column in (x + 0.0).T:  # turns -0.0 into 0.0
+        key = (key ^ np.ascontiguousarray(column).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(29)
+    key = (key[None, :] ^ run_seeds[:, None]) * np.uint64(0xBF58476D1CE4E5B9)
+    key = (key ^ (key >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return key ^ (key >> np.uint64(31))
+
+
+def drawn_starts(points: DataFrame, cols: Sequence[str], k: int, runs: int, seed: int) -> list[np.ndarray]:
+    """For each run, k distinct points drawn at random: those with the k lowest keys of the run.
+
+    Tasks keep the k lowest keys of every run while they pass over their points once, and these sketches are merged
+    the same way, so points are neither copied per run nor made distinct first."""
+    cols = list(cols)
+
+    def sketch(batches):
+        run_seeds = np.random.default_rng(seed).integers(0, 2**63, runs).astype(np.uint64)
+        lowest = [(np.zeros(0, np.uint64), np.zeros((0, len(cols)))) for _ in range(runs)]
+        for pdf in batches:
+            x = _to_matrix(pdf, cols)
+            for start in range(0, len(x), 10_000):
+                part = x[start:start + 10_000]
+                for run, keys in enumerate(draw_keys(part, run_seeds)):
+                    held, at = lowest[run]
+                    found = np.flatnonzero(keys < held[-1]) if len(held) == k else np.arange(len(keys))
+                    if len(found):
+                        merged, first = np.unique(np.r_[held, keys[found]], return_index=True)
+                        lowest[run] = merged[:k], np.vstack([at, part[found]])[first[:k]]
+        rows = [(run, int(key >> np.uint64(1)), *map(float, p)) for run, (keys, at) in enumerate(lowest) for key, p in zip(keys, at)]
+        yield pd.DataFrame(rows, columns=["run", "key", *cols])
+
+    found = points.select(*cols).mapInPandas(sketch, ", ".join(["run int", "key long", *[f"{c} double" for c in cols]])).distinct()
+    place = F.row_number().over(Window.partitionBy("run").orderBy("key", *cols))
     starts = [[] for _ in range(runs)]
-    for r in sorted(rows, key=lambda r: (r["run"], r["_r"])):
-        starts[r["run"]].append([float(r[c]) for c in cols])
+    for r in found.withColumn("place", place).where(F.col("place") <= k).orderBy("run", "place").collect():
+        starts[r["run"]].append([r[c] for c in cols])
     return [np.array(s, dtype=float) for s in starts]

@@ -79,7 +79,7 @@ def kmeans_best_of_n(spark: SparkSession, data_dir: str, runs: int = RESTARTS) -
     """Best of ``runs`` restarts from distinct seeded starts; all runs share every pass. The reported
     centroids, assignment and cost are those of the single best run, re-derived consistently."""
     points = compact(passenger_points(spark, data_dir))
-    starts = [s for s in km.seeded_distinct_starts(points, COLS, K, runs, SEED) if len(s) == K]
+    starts = [s for s in km.drawn_starts(points, COLS, K, runs, SEED) if len(s) == K]
     finals = km.lloyd_runs_until_cost_stops(points, COLS, starts, MAX_STEPS)
     stats = km.step_stats(points, COLS, finals)
     best = int(np.argmin(stats.cost))
@@ -87,7 +87,7 @@ def kmeans_best_of_n(spark: SparkSession, data_dir: str, runs: int = RESTARTS) -
 
 
 def fitted_kmeans(points: DataFrame, cols, k: int, seed: int = SEED) -> np.ndarray:
-    starts = km.seeded_distinct_starts(points, cols, k, 1, seed)[0]
+    starts = km.seeded_distinct_starts(points, cols, k, seed)
     if len(starts) < k:
         return starts
     return km.lloyd_to_fixed_point(points, cols, starts)
@@ -103,7 +103,7 @@ def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     points = compact(passenger_points(spark, data_dir))
     ks = list(ELBOW_KS)
     # Every k is a separate seeded run; all runs share each pass over the points.
-    starts = [km.seeded_distinct_starts(points, COLS, k, 1, SEED)[0] for k in ks]
+    starts = [km.seeded_distinct_starts(points, COLS, k, SEED) for k in ks]
     finals = km.lloyd_runs_to_fixed_point(points, COLS, starts)
     stats = km.step_stats(points, COLS, finals)
     rows = [(k, float(stats.cost[i])) for i, k in enumerate(ks)]

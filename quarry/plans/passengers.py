@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.bootstrap import resampled_means
 from quarry.operators.stats import exact_quantile_values, exact_quantiles, min_max, minmax_scaled
 from quarry.sources.tables import read_table
 
@@ -212,26 +213,17 @@ _PASSENGER_TYPES = [("passenger_id", "bigint"), ("dataset", "string"), ("survive
                     ("sibsp", "int"), ("parch", "int"), ("ticket", "string"), ("fare", "double"),
                     ("cabin", "string"), ("embarked", "string")]
 
-def survival_rate_intervals_df(passengers: DataFrame, resamples: int = RESAMPLES, seed: int = RESAMPLE_SEED) -> DataFrame:
-    """Survival rate per class and sex with a 95% interval from resamples drawn with replacement.
 
-    Each resample draws as many rows as the group has. A draw picks a position in the group; taking the
-    survivors to stand first, it picks a survivor exactly when the position is below their number, so rows
-    need not be fetched. Draws come from a hash of seed, resample and passenger: the same table gives the
-    same intervals. Sums are partial per task, so the shuffle carries one row per group and resample."""
+def survival_rate_intervals_df(passengers: DataFrame, resamples: int = RESAMPLES, seed: int = RESAMPLE_SEED) -> DataFrame:
+    """Survival rate per class and sex with a 95% interval from resamples drawn with replacement."""
     rows = train_rows(passengers).where(F.col("survived").isNotNull())
-    groups = rows.groupBy("pclass", "sex").agg(F.count(F.lit(1)).alias("n_passengers"), F.sum("survived").alias("_k"))
-    sizes = groups.select(F.col("pclass").alias("_pclass"), F.col("sex").alias("_sex"), "n_passengers", "_k")
-    position = F.pmod(F.xxhash64(F.lit(seed), "_resample", "passenger_id"), "n_passengers")
-    means = (rows.join(sizes, F.col("pclass").eqNullSafe(F.col("_pclass")) & F.col("sex").eqNullSafe(F.col("_sex")))
-             .select("pclass", "sex", "passenger_id", "n_passengers", "_k",
-                     F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("_resample"))
-             .groupBy("pclass", "sex", "n_passengers", "_k", "_resample")
-             .agg(F.avg((position < F.col("_k")).cast("double")).alias("_mean")))
-    bounds = F.percentile("_mean", F.array(F.lit(0.025), F.lit(0.975)))
-    return (means.groupBy("pclass", "sex", "n_passengers", "_k").agg(bounds.alias("_b"))
-            .select("pclass", "sex", "n_passengers", (F.col("_k") / F.col("n_passengers")).alias("survival_rate"),
-                    F.col("_b")[0].alias("lower"), F.col("_b")[1].alias("upper")))
+    groups = ["pclass", "sex"]
+    rates = rows.groupBy(*groups).agg(F.count("*").alias("n_passengers"), F.avg("survived").alias("survival_rate"))
+    points = F.percentile("mean", F.array(F.lit(0.025), F.lit(0.975))).alias("_points")
+    bounds = resampled_means(rows, groups, "survived", resamples, seed).groupBy(*groups).agg(points)
+    same = [rates[c].eqNullSafe(bounds[c]) for c in groups]
+    return (rates.join(bounds, same[0] & same[1])
+            .select(*[rates[c] for c in groups], "n_passengers", "survival_rate", F.col("_points")[0].alias("lower"), F.col("_points")[1].alias("upper")))
 
 
 def survival_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
