@@ -4,7 +4,8 @@ Two training schemes, both keeping only model-sized state on the driver:
 
 * ``fit_lbfgs`` -- full-batch limited-memory BFGS. Each loss/gradient evaluation is one Spark pass: every
   task computes the summed loss and gradient of its rows with NumPy (``mapInPandas``) and returns one
-  row of partial sums; the driver adds them and takes the quasi-Newton step.
+  row of partial sums. Tasks add these up in a tree, so that the driver gets a bounded number of them whatever
+  the number of partitions, and takes the quasi-Newton step.
 * ``fit_adam_epochs`` -- mini-batch Adam. Whole mini-batches are spread over a fixed number of workers; each
   runs Adam over its batches in batch order, and the driver averages the workers' parameters weighted by
   rows after every epoch (parameter averaging, McMahan et al. 2017). The method is the same at every size.
@@ -90,8 +91,35 @@ def rows_to_arrays(pdf: pd.DataFrame, features: str, label: str, dim: int):
 
 
 # ------------------------------------------------------------------------------- distributed passes
+FAN_IN = 16  # partial gradients that one task, or the driver, adds up
+
+PARTIAL_SCHEMA = "n long, loss double, grad binary"
+
+
+def _added(parts: list[tuple[int, float, bytes]], size: int) -> tuple[int, float, np.ndarray]:
+    grad = np.zeros(size)
+    for _, _, g in parts:
+        grad += np.frombuffer(g, dtype=np.float64)
+    return sum(p[0] for p in parts), sum(p[1] for p in parts), grad
+
+
+def _tree_sum(partials: DataFrame, n_parts: int, size: int) -> tuple[int, float, np.ndarray]:
+    """Sum of the partial results of ``n_parts`` tasks, in levels of ``FAN_IN``."""
+    def add(batches):
+        total = (0, 0.0, np.zeros(size))
+        for pdf in batches:
+            n, loss, grad = _added(list(pdf.itertuples(index=False, name=None)), size)
+            total = total[0] + n, total[1] + loss, total[2] + grad
+        yield pd.DataFrame({"n": [total[0]], "loss": [total[1]], "grad": [total[2].tobytes()]})
+
+    while n_parts > FAN_IN:
+        n_parts = -(-n_parts // FAN_IN)
+        partials = partials.repartition(n_parts).mapInPandas(add, PARTIAL_SCHEMA)
+    return _added([tuple(r) for r in partials.collect()], size)
+
+
 def summed_loss_grad(df: DataFrame, vec: np.ndarray, sizes, features: str, label: str,
-                     mean: np.ndarray | None = None, scale: np.ndarray | None = None):
+                     mean: np.ndarray | None = None, scale: np.ndarray | None = None, n_parts: int | None = None):
     """(rows, summed loss, summed flat gradient) over ``df``, one Spark pass."""
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast((vec, mean, scale))
@@ -113,14 +141,9 @@ def summed_loss_grad(df: DataFrame, vec: np.ndarray, sizes, features: str, label
             total_grad += flatten(grads)
         yield pd.DataFrame({"n": [total_n], "loss": [total_loss], "grad": [total_grad.tobytes()]})
 
-    parts = df.select(features, label).mapInPandas(task, "n long, loss double, grad binary").collect()
+    total = _tree_sum(df.select(features, label).mapInPandas(task, PARTIAL_SCHEMA), n_parts or df.rdd.getNumPartitions(), len(vec))
     bc.unpersist()
-    n = sum(r["n"] for r in parts)
-    loss = sum(r["loss"] for r in parts)
-    grad = np.zeros_like(vec)
-    for r in parts:
-        grad += np.frombuffer(r["grad"], dtype=np.float64)
-    return n, loss, grad
+    return total
 
 
 def evaluate(df: DataFrame, vec: np.ndarray, sizes, features: str, label: str,
@@ -187,10 +210,11 @@ def fit_lbfgs(df: DataFrame, sizes, features: str, label: str, alpha: float, max
     Stops after ``max_iter`` iterations, when the largest gradient component is below ``grad_tol``, or
     when the objective no longer changes."""
     vec = flatten(init_params(sizes, seed))
+    n_parts = df.rdd.getNumPartitions()
     mask = flatten([(np.ones_like(w), np.zeros_like(b)) for w, b in unflatten(vec, sizes)])
 
     def objective(v):
-        n, loss, grad = summed_loss_grad(df, v, sizes, features, label, mean, scale)
+        n, loss, grad = summed_loss_grad(df, v, sizes, features, label, mean, scale, n_parts)
         n = max(n, 1)
         f = loss / n + alpha / (2 * n) * float(((v * mask) ** 2).sum())
         g = grad / n + alpha / n * v * mask
