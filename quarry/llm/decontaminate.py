@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bytehash import SubstringHash, mix
+from quarry.llm.rowids import map_in_pandas
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
@@ -137,9 +138,8 @@ def _window_rows(frame: DataFrame, id_column: str, text_column: str, bit_map=Non
                     rows = []
             yield pd.DataFrame(rows, columns=["id", "hash", "at", "readings", "slots", "n_windows"])
 
-    kind = frame.schema[id_column].dataType.simpleString()
-    return (frame.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-            .mapInPandas(scan, f"id {kind}, hash long, at long, readings int, slots array<string>, n_windows long"))
+    texts = frame.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return map_in_pandas(texts, scan, "hash long, at long, readings int, slots array<string>, n_windows long", "id", returned_as="id")
 
 
 def contaminated_pairs(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -182,6 +182,6 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents whose text contains no benchmark item, with all their columns, whatever their ids."""
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    found = contaminated_pairs(keyed, benchmark, "_text").select(F.col("doc_id").alias("_text")).distinct()
-    return keyed.join(found, "_text", "left_anti").select(docs.columns)
+    keyed = docs.select(F.xxhash64("text").alias("key"), F.struct("*").alias("row"), "text")
+    found = contaminated_pairs(keyed, benchmark, "key").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(found, "key", "left_anti").select("row.*")

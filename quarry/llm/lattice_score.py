@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.lattice import Lattice, PieceTable, read_pieces, split_words
+from quarry.llm.rowids import map_in_pandas
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
@@ -122,9 +123,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                                     "spelled": here[word], "n_tokens": 0, "score": 0.0, "n_known": 0, "base": 0.0})
                 row += n
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    parts = texts.select("doc_id", "text").mapInPandas(
-        scan, f"row long, doc_id {kind}, key long, n long, spelled double, n_tokens long, score double, n_known long, base double")
+    parts = map_in_pandas(texts.select("doc_id", "text"), scan, "row long, key long, n long, spelled double, n_tokens long, "
+                          "score double, n_known long, base double", "doc_id")
     counted = parts.join(words.select("key", F.col("n").alias("c")), "key", "left")
     # A word that was never seen can be too improbable for a double, so its logarithm is used as it is.
     whole_or_spelled = F.when(F.col("c") > 0, F.log10(F.col("c") + spelled * F.pow(F.lit(10.0), F.col("spelled")))).otherwise(

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.rowids import map_in_pandas
 from quarry.llm.tokens import encoder_for, read_ranks
 from quarry.sources.tables import read_table
 
@@ -160,10 +161,8 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
         if rows:
             yield out()
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-            .mapInPandas(pack, f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, "
-                               "offset long, ids binary"))
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return map_in_pandas(texts, pack, "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary", "id")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

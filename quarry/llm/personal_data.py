@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.rowids import map_in_pandas
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -237,9 +238,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
             out.insert(0, "doc_id", batch["id"].to_numpy())
             yield out
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-            .mapInPandas(scan, f"doc_id {kind}, n_email long, n_ip long, n_card long, n_phone long, base string, spans string"))
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return map_in_pandas(texts, scan, "n_email long, n_ip long, n_card long, n_phone long, base string, spans string", "id")
 
 
 def masked(docs: DataFrame, text_column: str = "text") -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.rowids import map_in_pandas
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
@@ -56,9 +57,8 @@ def with_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
             bits = np.array([simhash(t, shingle) for t in batch["text"]], dtype=np.uint64).view(np.int64)
             yield pd.DataFrame({"doc_id": batch["id"], "bits": bits})
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-            .mapInPandas(scan, f"doc_id {kind}, bits long"))
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return map_in_pandas(texts, scan, "bits long", "id")
 
 
 def _grid_points(bits: F.Column, radius: int) -> F.Column:

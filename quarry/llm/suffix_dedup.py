@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bytehash import SubstringHash
+from quarry.llm.rowids import map_in_pandas
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
@@ -246,9 +247,8 @@ def remove_repeated_text(docs: DataFrame, min_length: int = 400, id_column: str
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return (named.join(marks, "doc", "left").select("doc_id", "text", "starts", "ns")
-            .mapInPandas(remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return map_in_pandas(named.join(marks, "doc", "left").select("doc_id", "text", "starts", "ns"), remove,
+                         "n_bytes long, n_removed long, n_spans long, kept binary", "doc_id")
 
 
 def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:

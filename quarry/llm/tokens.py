@@ -19,6 +19,9 @@ from quarry.llm.bytehash import SubstringHash
 # The split pattern published with the byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The vocabularies' one special token; its id follows those of all other tokens.
+END_OF_TEXT = "<|endoftext|>"
+
 # White space outside ASCII: texts with it are encoded whole.
 _RARE_SPACE = re.compile("[\x85\xa0  -     　]")
 # Bytes that are handled at a time; bounds the memory of the hash tables.
@@ -60,17 +63,21 @@ class BatchEncoder:
         import tiktoken
 
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self._whole = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
-                                        special_tokens={}).encode_ordinary
+        self._plain = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        self._end_of_text = len(table)
         self._line_break = table[b"\n"]
 
+    def _whole(self, text: str) -> list[int]:
+        first, *others = text.split(END_OF_TEXT)
+        return self._plain(first) + [i for part in others for i in (self._end_of_text, *self._plain(part))]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         out: list[np.ndarray | None] = [None] * len(texts)
         chunk, size = [], 0
         for i, text in enumerate(texts):
             if not text:
                 out[i] = np.zeros(0, dtype="<u4")
-            elif len(text) > _CHUNK_BYTES or _RARE_SPACE.search(text):
+            elif len(text) > _CHUNK_BYTES or END_OF_TEXT in text or _RARE_SPACE.search(text):
                 out[i] = np.array(self._whole(text), dtype="<u4")
             else:
                 data = text.encode()
@@ -90,6 +97,13 @@ class BatchEncoder:
         starts = part_starts(data, text_starts[:-1])
         ends = np.r_[starts[1:], len(data)]
         _, first, which = np.unique(SubstringHash(data).hash_of(starts, ends), return_index=True, return_inverse=True)
+        # Parts with equal hashes must be equal byte by byte; otherwise each text is encoded on its own.
+        sizes = ends - starts
+        equal = np.repeat(starts[first][which] - starts, sizes) + np.arange(len(data))
+        if (sizes[first][which] != sizes).any() or (data[equal] != data).any():
+            for i, text in chunk:
+                out[i] = np.array(self._whole(text.decode()), dtype="<u4")
+            return
         flat, lengths, begins = self._encode_parts(joined, starts[first], ends[first], _IS_SPACE[data])
         # Lay the parts' ids out in text order: from where each part's ids start, count up.
         counts = lengths[which]

@@ -17,9 +17,7 @@ from tests.llm.odd_rows import documents
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_encoder_equals_the_tokenizer(tokenizer):
@@ -30,6 +28,14 @@ def test_encoder_equals_the_tokenizer(tokenizer):
         assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_different_words_with_equal_hashes(tokenizer):
+    """Words made up so that sums modulo a power of two cannot tell them apart."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts = [one, one.translate(str.maketrans("ab", "ba")), "<|endoftext|> x<|endoftext|>"]
+    for text, ids in zip(texts, BatchEncoder(read_ranks()).encode(texts), strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_differencing_balances_groups():
     sizes = [random.Random(1).randint(1, 256) for _ in range(400)]
     groups = karmarkar_karp(sizes, 50)
