@@ -28,7 +28,7 @@ UNIT = 1_000_000_000
 # Bounds of what a task holds: bytes of a text split at a time, distinct counts before they are written out, and
 # cells of the matrix in which sources are compared.
 SPLIT_BYTES = 4 << 20
-HELD_COUNTS = 400_000
+HELD_COUNTS = 800_000
 CELLS = 500_000
 
 # Terms are runs of ASCII letters and non-ASCII characters: upper case becomes lower case, all other bytes blanks.
