@@ -11,12 +11,15 @@ from quarry.operators.classify import accuracy_of
 from quarry.plans import glyphs, survival
 
 
-def test_first_trees_of_a_forest_score_as_a_forest(spark, tmp_path):
+def test_smaller_forests_within_a_forest(spark, tmp_path):
     rows = survival.assemble(survival.training_features(spark, data_dir("sf0.01"))).cache()
     model = RandomForestClassifier(numTrees=9, maxDepth=4, seed=1).fit(rows)
-    found = survival.accuracy_by_trees(model, rows, (1, 9), str(tmp_path / "forest"))
-    assert found[9] == pytest.approx(accuracy_of(model.transform(rows), "label", "prediction"))
-    assert found[1] == pytest.approx(accuracy_of(model.trees[0].transform(rows), "label", "prediction"))
+    found = survival.accuracy_by_size(model, rows, (1, 9), (0, 4), str(tmp_path / "forest"))
+    assert found[9, 4] == pytest.approx(accuracy_of(model.transform(rows), "label", "prediction"))
+    assert found[1, 4] == pytest.approx(accuracy_of(model.trees[0].transform(rows), "label", "prediction"))
+    # Trees without any split give every row the more common label.
+    survived = rows.agg({"label": "avg"}).first()[0]
+    assert found[9, 0] == pytest.approx(max(survived, 1 - survived))
 
 
 def test_grid_search_meets_its_floor(spark, monkeypatch):
