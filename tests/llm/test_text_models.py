@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.llm.language_id import fit_languages, identify_languages
 from quarry.llm.lattice import Lattice, PieceTable, read_pieces, split_words
 from quarry.llm.lattice_score import score_texts
-from quarry.llm.license_scan import scan_licenses
+from quarry.llm.license_scan import MENTIONS, NAMES, OPENINGS, scan_licenses
 from quarry.llm.personal_data import find_personal_data, fit_span_weights, luhn, mask_text, masked, pattern_spans
 from tests.llm.odd_rows import documents
 
@@ -86,6 +86,23 @@ def test_licence_notices(spark):
     assert found == {(1, 1): "mit", (2, 0): "gpl-3.0", (3, 0): "unknown", (7, 0): "cc-by-nc-4.0"}
 
 
+def test_licences_of_source_files(spark):
+    texts = {1: "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General"
+                " Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n"
+                " * (at your option) any later version.\n */\nint main() {}",
+             2: "MIT License\r\n\r\nCopyright (c) 2020 Jo\r\n", 3: "// SPDX-License-Identifier: MIT\ncode the of",
+             4: "Distributed under the terms of the GPL, version 3", 5: "# Use of this source code is governed by a BSD-style\n# license.",
+             6: "The general public could see version 2 of the license for 3 years.", 7: "Licensed under the terms of the Acme agreement"}
+    found = {(r["doc_id"], r["paragraph"]): r["family"] for r in scan_licenses(documents(spark, texts)).collect()}
+    assert found == {(1, 0): "gpl-3.0", (2, 0): "mit", (2, 1): "unknown", (3, 0): "mit", (4, 0): "gpl-3.0", (5, 0): "bsd-3-clause",
+                     (6, 0): "unknown", (7, 0): "unknown"}
+
+
+def test_every_licence_name_selects_its_paragraph():
+    for text in (*(text for _, text in OPENINGS), *(name for names in NAMES.values() for name in names if name != "MIT")):
+        assert any(m in text.lower() for m in MENTIONS), text
+
+
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
