@@ -4,7 +4,8 @@ Fingerprints are embedded as the number of set bits in each of ``SEGMENTS`` segm
 one count by one, so the Manhattan distance of two embeddings is a lower bound of their bit distance. On that
 integer grid a range join finds all candidates: two points at most 2r apart have a grid point within r of
 both, so each fingerprint is entered at the grid points around it and meets its partners there. Candidates
-are then verified on the bits themselves.
+are then verified on the bits themselves. With two bits a segment, two unrelated fingerprints rarely meet: a billion
+of them give fewer than a hundred million candidates.
 
 Equal fingerprints are collapsed first, so a text copied a million times is one point of the join, and a
 fingerprint can have at most 2,080 partners within two bits.
@@ -25,8 +26,12 @@ from quarry.llm.rowids import map_in_pandas
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
-SEGMENTS = 16
+SEGMENTS = 32
 _SEGMENT_BITS = 64 // SEGMENTS
+# A grid point's key is the sum of its counts times these numbers, which stays within a signed 64-bit number.
+_WEIGHTS = [int(w) for w in np.random.default_rng(3).integers(1 << 50, 1 << 55, SEGMENTS)]
+# Fingerprints that more than one document in so many has get their group by a broadcast.
+_COMMON_SHARE = 1_000
 _HASH_SEED = 42
 
 
@@ -62,16 +67,15 @@ def with_fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def _grid_points(bits: F.Column, radius: int) -> F.Column:
-    """Keys of the grid points within ``radius`` of the fingerprint's embedding, packed 4 bits a segment."""
-    count = lambda i: F.bit_count(F.shiftrightunsigned(bits, i * _SEGMENT_BITS).bitwiseAND((1 << _SEGMENT_BITS) - 1))
-    # Stored plus the radius, a count stays within its four bits wherever a step leads.
-    key = sum((F.shiftleft((count(i) + radius).cast("long"), 4 * i) for i in range(1, SEGMENTS)),
-              (count(0) + radius).cast("long"))
-    steps = F.array(*[F.lit(sign * (1 << 4 * i)) for i in range(SEGMENTS) for sign in (1, -1)])
-    points = F.array(key)
+    """Keys of the grid points within ``radius`` of the fingerprint's embedding where it can meet another one."""
+    counts = [F.bit_count(F.shiftrightunsigned(bits, i * _SEGMENT_BITS).bitwiseAND((1 << _SEGMENT_BITS) - 1)).cast("long")
+              for i in range(SEGMENTS)]
+    # A meeting point lies between two embeddings, so no step leads below an empty or above a full segment.
+    steps = F.array_compact(F.array(*[F.when(possible, F.lit(step)) for count, weight in zip(counts, _WEIGHTS, strict=True)
+                                      for possible, step in ((count < _SEGMENT_BITS, weight), (count > 0, -weight))]))
+    points = F.array(sum((count * weight for count, weight in zip(counts, _WEIGHTS, strict=True)), F.lit(0).cast("long")))
     for _ in range(radius):
-        points = F.array_distinct(F.flatten(F.transform(
-            points, lambda p: F.concat(F.array(p), F.transform(steps, lambda s: p + s)))))
+        points = F.array_distinct(F.flatten(F.transform(points, lambda p: F.concat(F.array(p), F.transform(steps, lambda s: p + s)))))
     return points
 
 
@@ -92,15 +96,20 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     have fingerprint 0 and link like any other. Repeated rows give repeated results, an empty table gives
     none, and other columns are ignored, whatever their names."""
     marked = checkpointed(with_fingerprints(docs, id_column, text_column, shingle))
-    distinct = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")))
+    distinct = checkpointed(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     links = fingerprint_links(distinct.select("bits"), max_bits)
     groups = connected_components(links)
     # The smallest document of a group of fingerprints, for those fingerprints that have any link.
     linked = groups.join(distinct, groups["vertex"] == distinct["bits"]).select("bits", "component", "first_id")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = checkpointed(distinct.join(linked.join(smallest, "component").select("bits", "component_id"), "bits", "left")
-                         .select("bits", F.coalesce("component_id", "first_id").alias("component_id")))
-    return marked.join(named, "bits").select("doc_id", "bits", "component_id")
+                         .select("bits", F.coalesce("component_id", "first_id").alias("component_id"), "copies"))
+    # No task gets all documents of a common fingerprint; there are fewer than ``_COMMON_SHARE`` such fingerprints.
+    total = distinct.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    is_common = F.col("copies") > total / _COMMON_SHARE
+    common, rare = F.broadcast(named.where(is_common)), named.where(~is_common)
+    return (marked.join(common, "bits").unionByName(marked.join(common, "bits", "left_anti").join(rare, "bits"))
+            .select("doc_id", "bits", "component_id"))
 
 
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
