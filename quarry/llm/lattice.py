@@ -2,27 +2,32 @@
 
 A word is a path through a lattice whose edges are vocabulary pieces; the forward recursion adds up the
 probability of every path. Distinct words of a batch are processed together, one byte position at a time, for
-one or several sets of piece weights. Pieces of up to seven bytes are used, and every single byte is a piece,
-so that any text has a likelihood.
+one or several sets of piece weights. Every single byte is a piece, so that any text has a likelihood.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
 from quarry.llm.bytehash import SubstringHash
 
-MAX_PIECE = 7
+# Strings of up to so many bytes are their own keys; longer ones are known by a hash and their length.
+_PACKED_BYTES = 7
+# Expected counts of longer words are computed in overlapping blocks that own so many bytes each.
+_BLOCK_BYTES = 64
+# Up to this length, the probability of any word is within the range of doubles.
+_SHORT_BYTES = 24
 # Texts are split into words in chunks of this many bytes.
 _CHUNK_BYTES = 1 << 20
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_MASKS = np.array([(1 << 8 * n) - 1 for n in range(MAX_PIECE + 1)], dtype=np.uint64)
+_MASKS = np.array([(1 << 8 * n) - 1 for n in range(_PACKED_BYTES + 1)], dtype=np.uint64)
 _MIX_A, _MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -39,22 +44,35 @@ def read_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
             continue
         piece = model.id_to_piece(i).replace("▁", " ")
         data = piece.encode()
-        if len(data) <= MAX_PIECE and piece == piece.lower() and " " not in piece[1:]:
+        if piece == piece.lower() and " " not in piece[1:]:
             pieces[data] = pieces.get(data, 0) + 1 / (10 - model.get_score(i))
     total = sum(pieces.values())
     return {piece: weight / total for piece, weight in pieces.items()}
 
 
+def _keys_of(pieces: Iterable[bytes]) -> np.ndarray:
+    keys = []
+    for piece in pieces:
+        if len(piece) <= _PACKED_BYTES:
+            keys.append(int.from_bytes(piece, "big") | len(piece) << 56)
+        else:
+            data = np.frombuffer(piece, dtype=np.uint8)
+            found = SubstringHash(data).hash_of(np.array([0]), np.array([len(data)]))
+            keys.append(int(found[0]) >> 8 | len(piece) << 56)
+    return np.array(keys, dtype=np.uint64)
+
+
 @dataclass
 class PieceTable:
-    """A perfect hash from packed pieces to slots; weights are arrays over slots."""
+    """A perfect hash from the keys of pieces to slots; weights are arrays over slots."""
 
     shifts: np.ndarray
     keys: np.ndarray
+    longest: int
 
     @classmethod
     def build(cls, pieces: list[bytes]) -> PieceTable:
-        packed = np.array([int.from_bytes(p, "big") | len(p) << 56 for p in pieces], dtype=np.uint64)
+        packed = _keys_of(pieces)
         size, buckets = 1 << (4 * len(packed)).bit_length(), 1 << (len(packed) // 2).bit_length()
         bucket, place = (packed * _MIX_A) >> np.uint64(40) & np.uint64(buckets - 1), (packed * _MIX_B) >> np.uint64(36)
         shifts, keys = np.zeros(buckets, dtype=np.uint64), np.zeros(size, dtype=np.uint64)
@@ -68,7 +86,7 @@ class PieceTable:
             else:
                 raise ValueError("the pieces do not fit into a table")
             keys[slots], shifts[bucket[group[0]]] = packed[group], shift
-        return cls(shifts, keys)
+        return cls(shifts, keys, max(map(len, pieces)))
 
     def slots(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slot of each packed string, and whether the string is a piece."""
@@ -77,7 +95,7 @@ class PieceTable:
         return slot.astype(np.int64), self.keys[slot] == packed
 
     def weights(self, pieces: dict[bytes, float]) -> np.ndarray:
-        packed = np.array([int.from_bytes(p, "big") | len(p) << 56 for p in pieces], dtype=np.uint64)
+        packed = _keys_of(pieces)
         out = np.zeros(len(self.keys))
         out[self.slots(packed)[0]] = list(pieces.values())
         return out
@@ -116,7 +134,7 @@ def split_words(texts: list[str | None]):
 def _ending_at(data: np.ndarray) -> np.ndarray:
     """For each position, the seven bytes up to it, packed."""
     packed = np.zeros(len(data), dtype=np.uint64)
-    for back in range(MAX_PIECE):
+    for back in range(min(_PACKED_BYTES, len(data))):
         packed[back:] |= data[:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
     return packed
 
@@ -127,20 +145,23 @@ class Lattice:
     def __init__(self, table: PieceTable, weights: np.ndarray):
         self._table, self._weights = table, np.ascontiguousarray(weights.reshape(len(table.keys), -1))
 
-    def _prepare(self, data, starts, lengths):
-        """Words with their start marker, longest first, as the packed bytes before each position."""
+    def _prepare(self, data, starts, lengths, inner=None):
+        """Words behind their start marker, longest first. Those that are ``inner`` parts keep the byte before them."""
         order = np.argsort(-lengths, kind="stable")
         lengths = lengths[order] + 1
         ends = np.cumsum(lengths)
         begins = ends - lengths
         source = np.arange(ends[-1]) - np.repeat(begins - starts[order] + 1, lengths)
         marked = data[np.maximum(source, 0)]
-        marked[begins] = 32
-        return order, lengths, begins, _ending_at(marked)
+        marked[begins if inner is None else begins[~inner[order]]] = 32
+        return order, lengths, begins, (_ending_at(marked), SubstringHash(marked) if lengths[0] > _PACKED_BYTES else None)
 
-    def _edges(self, packed, begins, at, n, size):
+    def _edges(self, text, begins, at, n, size):
         """Slots and hits of the piece of ``size`` bytes that ends at byte ``at`` of the first ``n`` words."""
-        return self._table.slots(packed[begins[:n] + at - 1] & _MASKS[size] | np.uint64(size << 56))
+        packed, hashes = text
+        ends = begins[:n] + at
+        key = packed[ends - 1] & _MASKS[size] if size <= _PACKED_BYTES else hashes.hash_of(ends - size, ends) >> np.uint64(8)
+        return self._table.slots(key | np.uint64(size << 56))
 
     def log_likelihoods(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Natural logarithm of each word's probability, one column per model."""
@@ -159,7 +180,7 @@ class Lattice:
                 slot, hit = self._edges(packed, begins, at, n, size)
                 rows = np.flatnonzero(hit)
                 total[rows] += before[rows] * self._weights[slot[rows]]
-            recent = [total, *recent[:MAX_PIECE - 1]]
+            recent = [total, *recent[:self._table.longest - 1]]
             done = slice(alive[at] if at < len(alive) else 0, n)
             result[done] = np.log(total[done]) + scale[done]
             if at % 16 == 0:  # keep the sums within the range of doubles
@@ -172,24 +193,51 @@ class Lattice:
     def expected_counts(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each slot's piece is used in ``counts`` copies of the words, over all segmentations.
 
-        For one model and words of at most 64 bytes; longer ones are left out."""
-        short = lengths <= 64
-        starts, lengths, counts = starts[short], lengths[short], counts[short]
+        For one model. Long words are cut into blocks that overlap by the longest piece on both sides; a piece
+        counts in the block that owns its last byte."""
+        short = lengths <= _SHORT_BYTES
+        expected = self._expected(data, starts[short], lengths[short], counts[short])
+        if short.all():
+            return expected
+        starts, lengths, counts = starts[~short], lengths[~short], counts[~short]
+        blocks = -(-lengths // _BLOCK_BYTES)
+        word = np.repeat(np.arange(len(starts)), blocks)
+        own = (np.arange(len(word)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * _BLOCK_BYTES
+        begin = np.maximum(own - self._table.longest, 0)
+        end = np.minimum(own + _BLOCK_BYTES + self._table.longest, lengths[word])
+        # Edges end behind the marker at 1; the first block also owns the marker itself.
+        owned = np.where(own > 0, own - begin + 1, 0), own - begin + 1 + _BLOCK_BYTES
+        step = max(1, _CHUNK_BYTES // (_BLOCK_BYTES + 2 * self._table.longest))
+        for k in range(0, len(word), step):
+            part = slice(k, k + step)
+            expected += self._expected(data, starts[word[part]] + begin[part], (end - begin)[part], counts[word[part]],
+                                       begin[part] > 0, (owned[0][part], owned[1][part]))
+        return expected
+
+    def _expected(self, data, starts, lengths, counts, inner=None, owned=None) -> np.ndarray:
         expected = np.zeros(len(self._table.keys))
         if not len(starts):
             return expected
         weights = self._weights[:, 0]
-        order, lengths, begins, packed = self._prepare(data, starts, lengths)
-        alive = np.searchsorted(-lengths, -np.arange(1, lengths[0] + 1), side="right").tolist()
+        order, marked, begins, text = self._prepare(data, starts, lengths, inner)
+        alive = np.searchsorted(-marked, -np.arange(1, marked[0] + 1), side="right").tolist()
+        growth = None
+        if owned is not None:
+            # A factor for each byte raises all segmentations of a word alike, here to a sum of about one.
+            growth = np.exp(-self.log_likelihoods(data, starts, lengths)[order, 0] / marked)
+            first, last = owned[0][order], owned[1][order]
         forward, edges = [np.ones(len(starts))], []
         for at, n in enumerate(alive, start=1):
             total = np.zeros(n)
-            for size in range(1, min(at, MAX_PIECE) + 1):
-                slot, hit = self._edges(packed, begins, at, n, size)
+            for size in range(1, min(at, self._table.longest) + 1):
+                slot, hit = self._edges(text, begins, at, n, size)
                 rows = np.flatnonzero(hit)
+                if not len(rows):
+                    continue
                 slot = slot[rows]
-                total[rows] += forward[at - size][rows] * weights[slot]
-                edges.append((at, size, rows, slot))
+                weight = weights[slot] if growth is None else weights[slot] * growth[rows] ** size
+                total[rows] += forward[at - size][rows] * weight
+                edges.append((at, size, rows, slot, weight))
             forward.append(total)
         backward = [np.zeros(len(f)) for f in forward]
         final = np.empty(len(starts))
@@ -197,8 +245,11 @@ class Lattice:
             done = slice(alive[at] if at < len(alive) else 0, n)
             final[done], backward[at][done] = forward[at][done], 1.0
         share = counts[order] / final
-        for at, size, rows, slot in reversed(edges):
-            through = weights[slot] * backward[at][rows]
+        for at, size, rows, slot, weight in reversed(edges):
+            through = weight * backward[at][rows]
             backward[at - size][rows] += through
-            expected += np.bincount(slot, forward[at - size][rows] * through * share[rows], minlength=len(expected))
+            used = forward[at - size][rows] * through * share[rows]
+            if owned is not None:
+                used *= (first[rows] < at) & (at <= last[rows])
+            expected += np.bincount(slot, used, minlength=len(expected))
         return expected

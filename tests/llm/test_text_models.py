@@ -5,7 +5,9 @@ import random
 import re
 import zlib
 from collections import Counter
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def test_lattice_sums_over_all_segmentations():
     def total(word):
         sums = [1.0]
         for end in range(1, len(word) + 1):
-            sums.append(sum(sums[end - n] * pieces.get(word[end - n:end], 0) for n in range(1, min(7, end) + 1)))
+            sums.append(sum(sums[end - n] * pieces.get(word[end - n:end], 0) for n in range(1, end + 1)))
         return math.log(sums[-1])
 
     for _, _, words in split_words(["The cat's élan", None, "", " a\x00b supercalifragilistic the"]):
@@ -34,6 +36,34 @@ def test_lattice_sums_over_all_segmentations():
             assert found == pytest.approx(total(b" " + words.data[start:start + n].tobytes()))
 
 
+def test_expected_counts_cover_words_of_any_length():
+    pieces = read_pieces()
+    table = PieceTable.build(list(pieces))
+    weights = table.weights(pieces)
+    slot = {piece: int(np.flatnonzero(table.weights({piece: 1.0}))[0]) for piece in (b"under", b"a", b" the")}
+
+    def plain(word):
+        """Expected uses of each piece, by exact sums over all segmentations."""
+        ways, rest = [Fraction(1)], [Fraction(1)]
+        part = {(i, j): Fraction(pieces.get(word[i:j], 0)) for i in range(len(word)) for j in range(i + 1, min(i + 24, len(word)) + 1)}
+        for end in range(1, len(word) + 1):
+            ways.append(sum(ways[i] * part[i, end] for i in range(max(0, end - 24), end)))
+            begin = len(word) - end
+            rest.append(sum(part[begin, j] * rest[len(word) - j] for j in range(begin + 1, min(begin + 24, len(word)) + 1)))
+        uses = Counter()
+        for (i, j), weight in part.items():
+            uses[word[i:j]] += float(ways[i] * weight * rest[len(word) - j] / ways[-1])
+        return uses
+
+    for text in ("the", "internationalization", "thebananaunder" * 13, "\x01\x02" * 60, "ประเทศไทย" * 9):
+        for _, _, words in split_words([text]):
+            found = Lattice(table, weights).expected_counts(words.data, words.starts, words.lengths, np.array([2.0]))
+        uses = plain(b" " + text.encode())
+        assert found.sum() == pytest.approx(2 * sum(uses.values()), rel=1e-4)
+        for piece, at in slot.items():
+            assert found[at] == pytest.approx(2 * uses[piece], rel=1e-3, abs=1e-6)
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(8)
     words = {"en": "the of and to with that this from have there".split(), "de": "der die und nicht mit sich auch auf eine werden".split()}
