@@ -72,9 +72,10 @@ _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 MAX_TOKENS = 18
 MIN_PROBABILITY = 0.95
 # Stretches that can hold an unusual spelling: spelled-out addresses, broken-up IPs, and grouped digits.
-_SPELLED = re.compile(
-    r"[A-Za-z0-9._-]{1,64}[ ]?[\[(]?(?:@|\bat\b)[\])]?[ ]?[A-Za-z0-9-]{1,63}(?:[ ]?[\[(]?(?:\.|\bdot\b)[\])]?[ ]?[A-Za-z0-9-]{2,63}){1,4}")
-_SPELLING_MARKS = (" dot ", "dot)", "dot]", "(at)", "[at]")
+_DOT = r"(?:[ ]?[\[(](?:\.|dot)[\])][ ]?|[ ]dot[ ]|\.)"
+_SPELLED_END = re.compile(rf"(?:[\[(](?:@|at)[\])]|(?<=[ ])at(?=[ ])|@)[ ]?[a-z0-9-]{{1,63}}(?:{_DOT}[a-z0-9-]{{2,63}}){{1,4}}", re.IGNORECASE)
+_SPELLED_START = re.compile(r"[A-Za-z0-9._%+-]{1,64}[ ]?\Z")
+_TOP_DOMAINS = frozenset("com org net edu gov info io eu de fr es it nl uk ch at pl ru cn jp in br au ca us".split())
 _GROUPED = re.compile(
     r"(?<![\w.+-])\(?[0-9]{1,5}(?:[ ().\[\]/-]{1,3}[0-9]{1,6}){2,7}(?![\w-])")
 _CONTEXT = {"phone": "tel phone call fax mobile cell ring telephone", "ip": "ip host server address ping",
@@ -88,30 +89,35 @@ def _features(kind: str, span: str, before: str) -> list[str]:
     digits = "".join(groups)
     shape = "-".join(str(len(g)) for g in groups[:6])
     marks = "".join(sorted(set(re.sub(r"[\w\s]", "", span))))
-    letters = re.findall(r"[A-Za-z]+", span.lower())
+    letters = re.findall(r"[a-z]+", span.lower())
     found = [f"shape={shape}" if not letters else "letters", f"marks={marks}", f"digits={min(len(digits), 20)}",
              f"context={_CONTEXT_KIND.get(before.lower(), '-')}", "bias"]
     if len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups):
-        found.append("octets")
+        found += ["octets", "octets=" + re.sub(r"[0-9]+", "n", span)]
+    elif not letters:
+        found.append("layout=" + re.sub(r"[0-9]+", lambda m: str(len(m[0])), span))
     if 13 <= len(digits) <= 19:
-        found.append(f"luhn={luhn(digits)}")
+        valid = luhn(digits)
+        found += [f"luhn={valid}", f"luhn={valid}, shape={shape}"]
     if letters:
-        found.append("form=" + re.sub(r"\w+", lambda m: m[0] if m[0] in ("at", "dot") else "w", span.lower())[:40])
+        form = re.sub(r"[\w.%+-]*\w", lambda m: m[0] if m[0] in ("at", "dot") else "w", span.lower())
+        found += [f"form={form}", f"domain={letters[-1] in _TOP_DOMAINS}", f"form={form}, domain={letters[-1] in _TOP_DOMAINS}"]
     return [f"{kind}|{f}" for f in found]
 
 
 def _candidates(stretch: str, before: str) -> tuple[int, list[tuple[int, int, int, int, str, list[str]]]]:
     """Number of tokens, and (first token, end token, start, end, kind, features) of all candidate entities."""
-    tokens = [m.span() for m in _TOKEN.finditer(stretch)][:3 * MAX_TOKENS]
+    tokens = [m.span() for m in _TOKEN.finditer(stretch)]
     out = []
     for i, (start, _) in enumerate(tokens):
         previous = stretch[slice(*tokens[i - 1])] if i else before
+        within_name = start > 0 and stretch[start - 1] in _LOCAL
         for j in range(i + 3, min(len(tokens), i + MAX_TOKENS) + 1):
             span = stretch[start:tokens[j - 1][1]]
             if not (span[0].isalnum() or span[0] in "(+") or not span[-1].isalnum():
                 continue
             spelled = any(c.isalpha() for c in span)
-            if spelled and not re.search(r"@|\bat\b", span) or not spelled and sum(c.isdigit() for c in span) < 4:
+            if spelled and (within_name or not re.search(r"@|\b(?i:at)\b", span)) or not spelled and sum(c.isdigit() for c in span) < 4:
                 continue
             for kind in ("email",) if spelled else ("ip", "card", "phone"):
                 out.append((i, j, start, tokens[j - 1][1], kind, _features(kind, span, previous)))
@@ -133,16 +139,19 @@ def _marginals(n: int, segments: list, scores: np.ndarray) -> np.ndarray:
     return np.exp([forward[s[0]] + scores[k] + backward[s[1]] - forward[n] for k, s in enumerate(segments)])
 
 
-def _examples(seed: int = 11, count: int = 900) -> list[tuple[str, str, str, str]]:
+def made_up_examples(seed: int = 11, count: int = 900) -> list[tuple[str, str, str, str]]:
     """Made-up (word before, stretch, entity in it, kind) for fitting; numbers that are no personal data have no kind."""
     rng = np.random.default_rng(seed)
     number = lambda n: "".join(map(str, rng.integers(0, 10, n)))
     word = lambda: "".join(rng.choice(list("abcdefghiklmnoprstuvw"), rng.integers(3, 9)))
     pick = lambda *options: options[rng.integers(len(options))]
 
-    def card() -> str:
+    def card(valid: bool = True) -> str:
         digits = number(15)
-        return digits + next(d for d in "0123456789" if luhn(digits + d))
+        return digits + next(d for d in "0123456789" if luhn(digits + d) == valid)
+
+    def grouped(digits: str, mark: str) -> str:
+        return mark.join(digits[i:i + 4] for i in range(0, len(digits), 4))
 
     out = []
     for _ in range(count):
@@ -150,29 +159,29 @@ def _examples(seed: int = 11, count: int = 900) -> list[tuple[str, str, str, str
         before = pick(word(), word(), *_CONTEXT[kind].split()) if kind else word()
         if kind == "email":
             at, dot = pick((" at ", " dot "), (" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", " [dot] "), ("(at)", "."))
-            text = f"{word()}{at}{word()}{dot}{pick('com', 'org', 'net', 'de')}"
+            name = pick(word(), word(), f"{word()}.{word()}", f"{word()}{number(2)}", word()[:2])
+            text = f"{name}{at}{word()}{dot}{pick('com', 'org', 'net', 'de')}"
         elif kind == "ip":
             text = pick("[.]", "(.)", " . ").join(str(v) for v in rng.integers(0, 256, 4))
         elif kind == "card":
-            digits, mark = card(), pick(".", "/", " - ")
-            text = mark.join(digits[i:i + 4] for i in range(0, 16, 4))
+            text = grouped(card(), pick(".", "/", " - "))
         elif kind == "phone":
             a, b, c = str(rng.integers(2, 10)) + number(2), number(3), number(4)
             text = pick(f"({a}) {b}-{c}", f"({a}) {b} {c}", f"{a}-{b}-{c}")
         else:
             text = pick(f"20{number(2)}-{number(2)}-{number(2)}", f"{number(2)}/{number(2)}/{number(4)}", f"{number(1)}.{number(1)}.{number(2)}",
                         f"{number(3)}.{number(3)}.{number(3)}", f"{number(4)} {number(4)} {number(4)}", f"{number(2)} {number(2)} {number(2)} {number(2)}",
-                        f"{number(3)}-{number(1)}-{number(5)}-{number(3)}-{number(1)}", f"{number(4)}.{number(4)}.{number(4)}.{number(4)}",
-                        f"{word()} at {word()}.{word()}", f"met at {word()} dot {word()}", f"{number(3)} {number(3)} {number(4)}")
+                        f"{number(3)}-{number(1)}-{number(5)}-{number(3)}-{number(1)}", grouped(card(valid=False), "."),
+                        f"{word()} at {word()}.{word()}", f"met at {word()} dot {word()}", f"{word()} at {word()}.{pick('com', 'org')}", f"{number(3)} {number(3)} {number(4)}")
         out.append((before, text, text if kind else "", kind))
     return out
 
 
 @lru_cache(maxsize=1)
-def fit_span_weights(rounds: int = 12, rate: float = 0.3, decay: float = 1e-4) -> dict[str, float]:
+def fit_span_weights(rounds: int = 25, rate: float = 0.3, decay: float = 1e-5) -> dict[str, float]:
     """Feature weights that maximise the likelihood of the examples, by stochastic gradient steps."""
     weights: dict[str, float] = {}
-    examples = [(*_candidates(text, before), entity, text, kind) for before, text, entity, kind in _examples()]
+    examples = [(*_candidates(text, before), entity, text, kind) for before, text, entity, kind in made_up_examples()]
     for r in range(rounds):
         for n, segments, entity, text, kind in examples:
             if not segments:
@@ -180,33 +189,37 @@ def fit_span_weights(rounds: int = 12, rate: float = 0.3, decay: float = 1e-4) -
             scores = np.array([sum(weights.get(f, 0.0) for f in s[5]) for s in segments])
             expected = _marginals(n, segments, scores)
             for s, p in zip(segments, expected, strict=True):
-                step = rate / (1 + r) * (float(s[4] == kind and text[s[2]:s[3]] == entity) - p)
+                step = rate / (1 + r / 8) * (float(s[4] == kind and text[s[2]:s[3]] == entity) - p)
                 if abs(step) > 1e-4:
                     for f in s[5]:
                         weights[f] = weights.get(f, 0.0) * (1 - decay) + step
     return weights
 
 
-def _stretches(text: str, found: list[tuple[int, int, int]]) -> Iterator[re.Match]:
-    """Stretches that can hold an unusual spelling, in the parts of the text between the spans already ``found``."""
-    patterns = [_SPELLED] if any(mark in text for mark in _SPELLING_MARKS) else []
-    if any(d in text for d in "0123456789"):
-        patterns.append(_GROUPED)
+def _stretches(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, str]]:
+    """Start and text of stretches that can hold an unusual spelling, between the spans already ``found``."""
+    has_digits = any(d in text for d in "0123456789")
     at = 0
     for start, end in [*sorted((s, e) for _, s, e in found), (len(text), len(text))]:
         if start > at:
-            for pattern in patterns:
-                yield from pattern.finditer(text, at, start)
+            free = at
+            for match in _SPELLED_END.finditer(text, at, start):
+                name = _SPELLED_START.search(text[max(free, match.start() - 65):match.start()])
+                if name:
+                    free = match.end()
+                    yield match.start() - len(name[0]), name[0] + match[0]
+            if has_digits:
+                for match in _GROUPED.finditer(text, at, start):
+                    yield match.start(), match[0]
         at = max(at, end)
 
 
 def added_spans(text: str, found: list[tuple[int, int, int]], weights: dict[str, float]) -> list[tuple[int, int, int]]:
     """Spans that the random field adds to those already ``found``, none of which they overlap."""
     out = []
-    for match in _stretches(text, found):
-        start = match.start()
+    for start, stretch in _stretches(text, found):
         before = re.search(r"([^\W\d_]+)\W*\Z", text[max(0, start - 24):start])
-        n, segments = _candidates(match.group(), before[1] if before else "")
+        n, segments = _candidates(stretch, before[1] if before else "")
         if segments:
             scores = np.array([sum(weights.get(f, -1.0) for f in s[5]) for s in segments])
             for s, p in zip(segments, _marginals(n, segments, scores), strict=True):

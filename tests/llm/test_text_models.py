@@ -15,7 +15,7 @@ from quarry.llm.language_id import fit_languages, identify_languages
 from quarry.llm.lattice import Lattice, PieceTable, read_pieces, split_words
 from quarry.llm.lattice_score import score_texts
 from quarry.llm.license_scan import MENTIONS, NAMES, OPENINGS, scan_licenses
-from quarry.llm.personal_data import find_personal_data, fit_span_weights, luhn, mask_text, masked, pattern_spans
+from quarry.llm.personal_data import find_personal_data, fit_span_weights, luhn, made_up_examples, mask_text, masked, pattern_spans
 from tests.llm.odd_rows import documents
 
 
@@ -160,6 +160,16 @@ def test_unusual_spellings_are_added_and_dates_are_not():
         assert mask_text(clean, weights) == clean
 
 
+def test_most_unusual_spellings_are_found():
+    weights, found, total, wrong = fit_span_weights(), Counter(), Counter(), 0
+    assert mask_text("write to jo (at) example (dot) org today", weights) == "write to <email> today"  # made-up data
+    for before, text, _, kind in made_up_examples(seed=5, count=1_000):
+        masked_text = mask_text(f"{before} {text}", weights)
+        total[kind] += 1
+        found[kind] += masked_text == (f"{before} <{kind}>" if kind else f"{before} {text}")
+    assert all(found[kind] >= 0.9 * total[kind] for kind in ("email", "ip", "card", "phone")) and found[""] >= 0.97 * total[""]
+
+
 def test_values_beside_strict_matches_are_found():
     # Made-up data.
     weights = fit_span_weights()
