@@ -42,21 +42,26 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Rows are told apart by all their columns, so documents without an id, or different ones that share an id, are
     grouped by their texts like any other."""
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
-    keyed = docs.withColumn("_row", row)
-    groups = near_duplicate_groups(keyed, "_row", shingle=3, max_bits=2)
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    keyed = docs.select(row.alias("key"), "text", F.struct("*").alias("document"))
+    groups = near_duplicate_groups(keyed, "key", shingle=3, max_bits=2)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark question. NULL and empty texts are kept, repeated rows too."""
     return without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data in their texts replaced by its kind, and ``n_chars`` counted anew.
+
+    NULL and empty texts stay as they are."""
     return masked(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 1,024 tokens; NULL texts count as empty ones."""
     return pack_documents(docs)
 
 

@@ -6,6 +6,9 @@ follows an item counts only if its slots are consistent: wherever the item repea
 repeats the value it has in that place. A document is contaminated by an item when such stretches cover at
 least 0.8 of the item's windows.
 
+Five placeholders in a row say nothing about a question, and all tables of numbers would meet in them. Such a
+window keeps its values and counts only for items that have no other windows.
+
 A capitalised word at the start of a sentence may be a name or not. Texts are compared under both readings: with
 all such words as they are, and with all of them as names.
 
@@ -61,8 +64,8 @@ _UNIT_HASHES = np.sort(_word_hashes(UNITS))
 _PLAIN, _AS_NAMES = 1, 2
 
 
-def template_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code of every template word, where it starts and ends in the UTF-8 text, whether it is a slot, and whether
+def template_words(text: str) -> tuple[np.ndarray, ...]:
+    """Code of every template word, code of the word itself, where it starts and ends in the UTF-8 text, whether it is a slot, and whether
     it is a name only if capitalised words at the start of a sentence are."""
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     digit = _DIGIT[data]
@@ -73,55 +76,64 @@ def template_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if not len(starts):
         none = np.zeros(0, dtype=np.int64)
-        return none.astype(np.uint64), none, none, none.astype(bool), none.astype(bool)
+        return none.astype(np.uint64), none.astype(np.uint64), none, none, none.astype(bool), none.astype(bool)
     lower = _LOWER[data]
     accented = np.r_[False, data[:-1] == 0xC3] & (data >= 0x80) & (data <= 0x9E)
     lower = np.where(accented, lower + np.uint8(32), lower)
-    codes = SubstringHash(lower).hash_of(starts, ends)
+    plain = SubstringHash(lower).hash_of(starts, ends)
     ended = np.r_[0, np.cumsum(_SENTENCE_END[data])]
     first_in_sentence = np.r_[True, ended[starts[1:]] > ended[ends[:-1]]]
     upper = ((data[starts] >= 65) & (data[starts] <= 90)) | ((data[starts] == 0xC3) & accented[np.minimum(starts + 1, len(data) - 1)])
     number = digit[starts]
-    unit = np.r_[False, number[:-1]] & np.isin(codes, _UNIT_HASHES)
+    unit = np.r_[False, number[:-1]] & np.isin(plain, _UNIT_HASHES)
     capital = upper & ~unit
     name = capital & ~first_in_sentence
-    codes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, codes)))
-    return codes, starts, ends, number | unit | name, capital & first_in_sentence
+    codes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, plain)))
+    return codes, plain, starts, ends, number | unit | name, capital & first_in_sentence
 
 
-def _window_hashes(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    mixed, total = mix(codes), np.zeros(len(at), dtype=np.uint64)
+def _window_hashes(codes: np.ndarray, plain: np.ndarray, slots: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows that start at ``at``, and whether they are placeholders alone, which keep their values."""
+    n_slots = np.r_[0, np.cumsum(slots)]
+    bare = n_slots[at + WINDOW] - n_slots[at] == WINDOW
+    mixed, values, total = mix(codes), mix(plain), np.zeros(len(at), dtype=np.uint64)
     for k in range(WINDOW):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + mixed[at + k]
-    return mix(total)
+        total = total * np.uint64(0x9E3779B97F4A7C15) + np.where(bare, values[at + k], mixed[at + k])
+    return mix(total), bare
 
 
 def template_windows(text: str):
-    """Hash, first word and readings of each window of template words, the number of windows, and the words'
-    starts, ends, slot marks and marks of possible names.
+    """Hash, first word and readings of each window of template words, whether the window counts for an item, the
+    number of windows that count, and the words' starts, ends, slot marks and marks of possible names.
 
     A window with a possible name comes once for each reading, any other window once for both."""
-    codes, starts, ends, slots, maybe = template_words(text)
+    codes, plain, starts, ends, slots, maybe = template_words(text)
     n = max(0, len(codes) - WINDOW + 1)
     at = np.arange(n)
     before = np.r_[0, np.cumsum(maybe)]
     twice = np.flatnonzero(before[WINDOW:WINDOW + n] > before[:n])
     readings = np.full(n, _PLAIN | _AS_NAMES)
     readings[twice] = _PLAIN
-    hashes = np.r_[_window_hashes(codes, at), _window_hashes(np.where(maybe, _NAME, codes), twice)]
-    return hashes, np.r_[at, twice], np.r_[readings, np.full(len(twice), _AS_NAMES)], n, (starts, ends, slots, maybe)
+    hashes, bare = _window_hashes(codes, plain, slots, at)
+    as_names, _ = _window_hashes(np.where(maybe, _NAME, codes), plain, slots | maybe, twice)
+    counts = ~bare if not bare.all() else np.ones(n, dtype=bool)
+    first = np.r_[at, twice]
+    return (np.r_[hashes, as_names], first, np.r_[readings, np.full(len(twice), _AS_NAMES)], counts[first], int(counts.sum()),
+            (starts, ends, slots, maybe))
 
 
 def _window_rows(frame: DataFrame, id_column: str, text_column: str, bit_map=None) -> DataFrame:
-    """``id, hash, at, readings, slots, n_windows``: the windows of each text (those in the bit map, if one is given)."""
+    """``id, hash, at, readings, slots, n_windows``: the windows of each text that are in the bit map, or without one
+    the windows that count for an item."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"].tolist(), batch["text"].tolist(), strict=True):
-                hashes, first, readings, n_windows, (starts, ends, slots, maybe) = template_windows(text)
-                found = np.arange(len(hashes))
-                if bit_map is not None:
+                hashes, first, readings, counts, n_windows, (starts, ends, slots, maybe) = template_windows(text)
+                if bit_map is None:
+                    found = np.flatnonzero(counts)
+                else:
                     table, bits = bit_map.value
                     cell = hashes >> np.uint64(64 - bits)
                     found = np.flatnonzero(table[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1)

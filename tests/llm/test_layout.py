@@ -98,3 +98,11 @@ def test_contamination_is_found_with_other_names_at_sentence_starts(spark):
     texts = {1: item.replace("Tom", "Anna"), 2: item, 3: "He has 5 pears. She buys 3 more. How many are there?"}
     bench = spark.createDataFrame([(0, item)], "item_id long, text string")
     assert {r["doc_id"] for r in contaminated_pairs(documents(spark, texts), bench).collect()} == {1, 2}
+
+
+def test_rows_of_numbers_are_no_questions(spark):
+    bench = spark.createDataFrame([(0, "The table lists 1 2 3 4 5 6 7 8 apples. How many apples are in the fourth box of the table?"),
+                                   (1, "3 1 4 1 5 9 2 6")], "item_id long, text string")
+    texts = {1: "The table lists 9 8 7 6 5 4 3 2 apples. How many apples are in the fourth box of the table?", 2: "7 " * 5_000,
+             3: " ".join(map(str, range(300))), 4: "Digits: 3 1 4 1 5 9 2 6", 5: "3 1 4 1 8 8 8 8"}
+    assert {(r["doc_id"], r["item_id"]) for r in contaminated_pairs(documents(spark, texts), bench).collect()} == {(1, 0), (4, 1)}
