@@ -83,7 +83,8 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 2) -> DataFrame:
     """Pairs ``a < b`` of distinct fingerprints (column ``bits``) that differ in at most ``max_bits`` bits."""
     entered = fingerprints.select("bits", F.explode(_grid_points(F.col("bits"), -(-max_bits // 2))).alias("point"))
     a, b = entered.select("point", F.col("bits").alias("a")), entered.select("point", F.col("bits").alias("b"))
-    return (a.join(b, "point").where((F.col("a") < F.col("b"))
+    # Spark takes the entries to be as few as the fingerprints, and would send all of them to every executor.
+    return (a.join(b.hint("merge"), "point").where((F.col("a") < F.col("b"))
                                      & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
             .select("a", "b").distinct())
 

@@ -37,3 +37,12 @@ def test_documents_without_an_id_or_with_a_shared_one_are_kept(spark, tmp_path):
     assert order((r["doc_id"], r["text"]) for r in docs.collect()) == order([*clean, (7, item), (None, "so " + item)])
     left = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
     assert order((r["doc_id"], r["text"]) for r in left.collect()) == clean
+
+
+def test_duplicate_removal_sends_no_large_table_through_the_driver(spark, tmp_path):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('text ', id, ' about thing', id * 7, ' and thing', id * 31) as text")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", str(100 << 20))
+    try:
+        assert corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).count() > 29_000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
