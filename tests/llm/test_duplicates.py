@@ -5,11 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import quarry.llm.suffix_dedup as suffix_dedup
 from quarry.llm.components import connected_components
 from quarry.llm.embedding_dedup import embedding_duplicates
-from quarry.llm.simhash_dedup import near_duplicate_groups, simhash
+from quarry.llm.simhash_dedup import fingerprint_links, near_duplicate_groups, simhash
 from tests.llm.odd_rows import documents
 
 
@@ -68,6 +69,14 @@ def test_simhash_groups_equal_brute_force(spark):
     assert near_duplicate_groups(documents(spark, {})).count() == 0
 
 
+def test_fingerprint_links_broadcast_no_grid_points(spark, capsys):
+    bits = spark.range(1000).select(F.expr("coalesce(get(array(0L, 5L, 7L), int(id)), xxhash64(id))").alias("bits"))
+    links = fingerprint_links(bits)
+    links.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in links.collect()} == {(0, 5), (5, 7)}
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((40, 16))
