@@ -120,12 +120,14 @@ def largest_remainder_quotas(counts: Mapping, total_take: int) -> dict:
 
 
 def exact_split(df: DataFrame, id_cols: Sequence[str], seed: int, test_fraction: float,
-                strata_col: str | None = None, split_col: str = "split") -> DataFrame:
+                strata_col: str | None = None, split_col: str = "split", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Seeded train/test split with exactly ceil(test_fraction x n) test rows; stratified by
-    ``strata_col`` with largest-remainder quotas. Adds ``split`` ('train' or 'test')."""
+    ``strata_col`` with largest-remainder quotas. Adds ``split`` ('train' or 'test').
+
+    A task ranks whole rows of a bucket: wide rows need a smaller ``rows_per_bucket``, which changes no result."""
     strata = [strata_col] if strata_col else []
     key = seeded_key(seed, id_cols)
-    ranked = rank_within(df, key, id_cols, strata)
+    ranked = rank_within(df, key, id_cols, strata, rows_per_bucket)
     if strata_col:
         counts = {r[0]: r[1] for r in df.groupBy(strata_col).count().collect()}
     else:

@@ -24,6 +24,8 @@ N_CLASSES = 26
 LETTERS = [chr(ord("A") + i) for i in range(N_CLASSES)]
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
+# Images that one task ranks for the split, about 16 MB.
+IMAGES_PER_BUCKET = 5_000
 BATCH_SIZE = 32
 EPOCHS = 10
 ADAM_LR = 1e-3
@@ -73,7 +75,7 @@ def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_glyphs(clean: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    return exact_split(clean, ["glyph_id"], seed, TEST_FRACTION)
+    return exact_split(clean, ["glyph_id"], seed, TEST_FRACTION, rows_per_bucket=IMAGES_PER_BUCKET)
 
 
 # ------------------------------------------------------------------------------------------------ jobs

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from quarry.operators.splits import contiguous_folds, exact_split, largest_remainder_quotas, rank_within
+from quarry.plans.glyphs import SPLIT_SEED, TEST_FRACTION, split_glyphs
 
 
 def test_rank_within_matches_sorted_order(spark):
@@ -46,3 +47,16 @@ def test_null_stratum_keeps_its_rows(spark):
     out = exact_split(df, ["id"], 3, 0.25, strata_col="y")
     assert out.count() == 40
     assert out.where("split = 'test'").count() == 10
+
+
+def test_images_are_ranked_by_several_tasks_with_the_same_split(spark):
+    images = spark.range(20_000).withColumnRenamed("id", "glyph_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        split = split_glyphs(images)
+        sizes = [r["count"] for r in split.groupBy(F.spark_partition_id()).agg(F.count("*").alias("count"), F.max("split")).collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 20_000 and max(sizes) < 16_000
+    ranked_at_once = exact_split(images, ["glyph_id"], SPLIT_SEED, TEST_FRACTION)
+    assert {tuple(r) for r in split.collect()} == {tuple(r) for r in ranked_at_once.collect()}
