@@ -115,7 +115,8 @@ def order_line_totals(cleaned_items: DataFrame, cleaned_products: DataFrame) ->
     salted = cleaned_items.withColumn("_salt", F.pmod(F.xxhash64("order_item_id"), F.lit(PRICE_SALTS)).cast("int"))
     prices = cleaned_products.select("product_id", "price",
                                      F.explode(F.sequence(F.lit(0), F.lit(PRICE_SALTS - 1))).alias("_salt"))
-    lines = salted.join(prices, ["product_id", "_salt"], "left")
+    # Spark takes the copies to be as few as the products, and would send all of them to every executor.
+    lines = salted.join(prices.hint("merge"), ["product_id", "_salt"], "left")
     return (lines.groupBy("order_id")
             .agg(F.sum("quantity").alias("_items"),
                  F.sum(F.col("quantity") * F.col("price")).alias("_revenue")))

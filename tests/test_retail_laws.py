@@ -33,3 +33,13 @@ def test_clean_products_idempotent(spark):
     again = retail.clean_products_df(once.select("*", once["product_id"].alias("_src_row"),
                                                   once["product_id"].cast("string").alias("_src_file")))
     assert {tuple(r) for r in again.collect()} == {tuple(r) for r in once.collect()}
+
+
+def test_order_lines_get_prices_without_a_broadcast_of_all_copies(spark, capsys):
+    items = spark.createDataFrame([(1, 1, 7, 2), (2, 1, 8, None), (3, 2, 7, 1), (4, 3, 9, 5)],
+                                  "order_item_id long, order_id long, product_id long, quantity long")
+    products = spark.range(7, 9).selectExpr("id AS product_id", "id / 2D - 2 AS price")
+    totals = retail.order_line_totals(items, products)
+    totals.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(tuple(r) for r in totals.collect()) == [(1, 2, 3.0), (2, 1, 1.5), (3, 5, None)]
