@@ -71,25 +71,23 @@ def dbscan(points: DataFrame, eps: float, min_samples: int, id_col: str = "id",
     core_flags = checkpointed(core_flags)
     cores = core_flags.where("core")
 
-    # Edges between core coordinates: dense cells as stars to their representative, sparse core pairs,
-    # and pairs of dense cells whose closest points are within eps.
-    star = cores.where("dense").select(F.col("cid").alias("src"), F.col("cell_rep").alias("dst"))
-    core_ids = cores.select(F.col("cid").alias("cid2"))
+    # The core points of a dense cell are one vertex, named by its smallest id. Edges lead between sparse core points and
+    # their neighbours, and between dense cells whose closest points are within eps.
+    vertex = cores.select("cid", F.when(F.col("dense"), F.col("cell_rep")).otherwise(F.col("cid")).alias("v"))
     sparse_core_pairs = (sparse_pairs.join(cores.select("cid"), "cid", "left_semi")
-                         .join(core_ids, "cid2", "left_semi")
-                         .select(F.col("cid").alias("src"), F.col("cid2").alias("dst")))
+                         .join(vertex.select(F.col("cid").alias("cid2"), F.col("v").alias("dst")), "cid2")
+                         .select(F.col("cid").alias("src"), "dst"))
     dense_cells = coords.where("dense").select("cx", "cy", F.col("cell_rep").alias("root")).distinct()
     neighbours = neighbouring_cells(dense_cells, eps, eps).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"), "root_a", "root_b")
     dense_pairs = (closest_points(coords.where("dense").select(F.col("cell_rep").alias("root"), F.col("cid").alias("id"), "x", "y"),
                                   neighbours, eps, any_within_reach=True)
                    .select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    edges = checkpointed(star.unionByName(sparse_core_pairs).unionByName(dense_pairs))
-    comps = min_label_components(cores.select(F.col("cid").alias("v")), edges)
+    comps = checkpointed(min_label_components(vertex.select("v"), sparse_core_pairs.unionByName(dense_pairs)))
 
     labels = comps.select("label").distinct()
     numbered = rank_within(labels, F.col("label"), ["label"]).select(
         "label", F.col("_rank").cast("int").alias("cluster"))
-    core_cluster = checkpointed(comps.join(numbered, "label").select(F.col("v").alias("cid"), "cluster"))
+    core_cluster = checkpointed(vertex.join(comps, "v").join(numbered, "label").select("cid", "cluster"))
 
     border = (sparse_pairs.join(core_flags.where(~F.col("core")).select("cid"), "cid", "left_semi")
               .join(core_cluster.select(F.col("cid").alias("cid2"), F.col("cluster").alias("c2")), "cid2")

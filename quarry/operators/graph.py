@@ -1,10 +1,8 @@
-"""Connected components of an edge table by minimum-label propagation with pointer jumping.
+"""Connected components and minimum spanning forests of an edge table.
 
-Every vertex starts with its own id as label. A round sets each label to the smallest label among the
-vertex and its neighbours, then jumps: a vertex takes the label of the vertex its label names (the label
-is always a vertex of the same component). Jumping makes long chains collapse in a logarithmic number of
-rounds instead of one round per hop. Each round is two joins and a grouped ``min``; the label table is
-checkpointed every round so lineage stays short and a lost executor recomputes one round only.
+Both let every component pick one neighbour per round; components that picked each other become one, which at least
+halves their number. So even a long chain takes few rounds, and each round only keeps the edges between different
+components. Every round is checkpointed, so lineage stays short and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -18,31 +16,17 @@ from quarry.session import checkpointed
 def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, label): label = smallest vertex id in v's component.
 
-    ``vertices`` has a column ``v`` (long); ``edges`` has ``src`` and ``dst`` (undirected)."""
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-    both = checkpointed(both)
-    labels = checkpointed(vertices.select("v").distinct().withColumn("label", F.col("v")))
-    previous_total = None
-    while True:
-        from_neighbours = (both.join(labels.withColumnRenamed("v", "a"), "a")
-                           .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("_nl")))
-        hop = checkpointed(labels.join(from_neighbours, "v", "left")
-                           .select("v", F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        # Pointer jump on the materialised hop table (joining an unmaterialised frame with itself makes
-        # every round re-derive the previous ones).
-        targets = hop.select(F.col("v").alias("lv"), F.col("label").alias("ll"))
-        jumped = (hop.join(targets, hop["label"] == targets["lv"], "left")
-                  .select("v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")))
-        jumped = checkpointed(jumped)
-        # Labels only decrease, so an unchanged sum means no label changed this round.
-        total = jumped.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        labels = jumped
-        if total == previous_total:
-            break
-        previous_total = total
-    return labels
+    ``vertices`` has a column ``v`` (long); ``edges`` has ``src`` and ``dst`` (undirected), both among the vertices."""
+    left = checkpointed(edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).where("a <> b").distinct())
+    names = checkpointed(vertices.select("v", F.col("v").alias("name")).distinct())
+    while not left.isEmpty():
+        ends = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        root = _roots(checkpointed(ends.groupBy("a").agg(F.min("b").alias("b"))))
+        names = checkpointed(names.join(root.select(F.col("a").alias("name"), "b"), "name", "left")
+                             .select("v", F.coalesce("b", "name").alias("name")))
+        left = checkpointed(_between_roots(left, root).select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+                            .distinct())
+    return names.join(names.groupBy("name").agg(F.min("v").alias("label")), "name").select("v", "label")
 
 
 def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
@@ -58,21 +42,30 @@ def minimum_spanning_forest(edges: DataFrame) -> DataFrame:
         ends = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b"), "edge"))
         picked = checkpointed(ends.groupBy("a").agg(F.min(F.struct("edge", "b")).alias("pick")).select("a", "pick.*"))
         forest = forest.unionByName(picked.select("edge").distinct())
-        # Picks form trees whose only circle is a pair that picked the same edge; its smaller one becomes the root.
-        root = _followed(picked.select("a", "b"), lambda: F.when(F.col("next") == F.col("a"), F.least("a", "b")).otherwise(F.col("b")))
-        while True:
-            further = _followed(root, lambda: F.col("next"))
-            if further.exceptAll(root).isEmpty():
-                break
-            root = further
-        moved = left
-        for end in "ab":
-            moved = moved.join(root.select(F.col("a").alias(end), F.col("b").alias(f"root_{end}")), end)
-        left = checkpointed(moved.where("root_a <> root_b").groupBy(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+        root = _roots(picked.select("a", "b"))
+        left = checkpointed(_between_roots(left, root).groupBy(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
                             .agg(F.min("edge").alias("edge")))
     return forest.distinct().select("edge.src", "edge.dst", "edge.weight")
 
 
+def _roots(picked: DataFrame) -> DataFrame:
+    """``a, b``: the root b that each component a ends up in, if a picked its neighbour b in ``picked``."""
+    # Picks form trees whose only circle is a pair that picked each other; its smaller one becomes the root.
+    root = _followed(picked, lambda: F.when(F.col("next") == F.col("a"), F.least("a", "b")).otherwise(F.col("b")))
+    while True:
+        further = _followed(root, lambda: F.col("next"))
+        if further.exceptAll(root).isEmpty():
+            return root
+        root = further
+
+
+def _between_roots(edges: DataFrame, root: DataFrame) -> DataFrame:
+    """The edges whose ends ``a, b`` have different roots, with these as ``root_a, root_b``."""
+    for end in "ab":
+        edges = edges.join(root.select(F.col("a").alias(end), F.col("b").alias(f"root_{end}")), end)
+    return edges.where("root_a <> root_b")
+
+
 def _followed(parents: DataFrame, parent) -> DataFrame:
     """``a, b`` with a new parent b, computed by ``parent`` from a, b and ``next``, the parent of b."""
     after = parents.select(F.col("a").alias("b"), F.col("b").alias("next"))

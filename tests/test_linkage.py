@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 
 from conftest import data_dir
+from quarry.operators import graph
 from quarry.operators.dbscan import dbscan
 from quarry.operators.graph import minimum_spanning_forest
 from quarry.operators.linkage import single_linkage
 from quarry.operators.proximity import closest_points
 from quarry.plans.clustering import single_linkage as passenger_linkage
+from quarry.session import checkpointed
 
 
 def _tree_edges(x):
@@ -117,3 +119,13 @@ def test_density_clusters_of_dense_neighbours_are_fast(spark):
     groups = {tuple(r) for r in found.selectExpr("id >= 200000 as far", "id % 2 as side", "cluster").distinct().collect()}
     assert groups == {(False, 0, 0), (False, 1, 0), (True, 0, 1), (True, 1, 2)}
     assert time.time() - start < 120
+
+
+def test_components_of_a_chain_take_few_rounds(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "checkpointed", lambda df: steps.append(1) or checkpointed(df))
+    # The smallest vertex is at one end, the next smallest at the other, so its label has to pass the whole chain.
+    edges = spark.range(1, 80).selectExpr("id AS src", "id + 1 AS dst").union(spark.sql("SELECT 0L, 80L"))
+    found = graph.min_label_components(spark.range(90).withColumnRenamed("id", "v"), edges).collect()
+    assert {r["v"]: r["label"] for r in found} == {v: 0 if v <= 80 else v for v in range(90)}
+    assert len(steps) < 40
