@@ -4,6 +4,10 @@ A step needs, per run and cluster, the sum and count of the points nearest to ea
 total squared distance. Every task computes these partial sums for its rows with NumPy (Arrow batches)
 and returns one small row; the driver adds them. So R runs of k clusters cost one pass per step, and the
 driver holds only R x k centroids. Nearest-centroid ties go to the lower index.
+
+Runs to a fixed point take many steps that hardly move the centroids, and only points near the border of two clusters
+can change sides in them. So a pass also returns a bounded number of the points nearest to a border, and how far the
+centroids may move before any other point can change sides. Until then, steps need no further pass.
 """
 
 from __future__ import annotations
@@ -24,20 +28,39 @@ class StepStats:
     cost: np.ndarray            # per run: total squared distance to the assigned centroid
     far: list[np.ndarray]       # per run: up to k points farthest from their centroid, (m, d)
     n: int
+    border: list[np.ndarray]    # per run: the points nearest to a border between clusters, (m, d)
+    reach: np.ndarray           # per run: how far centroids may move before another point changes sides
+
+
+# Points near a border that a pass returns for each run, over all tasks, and the fewest that a task returns.
+BORDER_POINTS = 100_000
+LEAST_BORDER_POINTS = 100
 
 
 def _to_matrix(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
     return pdf[list(cols)].to_numpy(dtype=np.float64)
 
 
-def nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(index of the nearest centroid, its squared distance); ties to the lower index."""
-    d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-    idx = np.argmin(d2, axis=1)
-    return idx, d2[np.arange(len(x)), idx]
+def two_nearest(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(index of the nearest centroid, its squared distance, that of the second nearest); ties to the lower index."""
+    idx, best, second = np.zeros(len(x), dtype=np.int64), np.full(len(x), np.inf), np.full(len(x), np.inf)
+    for i, centre in enumerate(c):
+        d2 = np.zeros(len(x))
+        for column, value in zip(x.T, centre, strict=True):
+            d = column - value
+            d2 += d * d
+        idx[d2 < best] = i
+        second = np.minimum(second, np.maximum(best, d2))
+        best = np.minimum(best, d2)
+    return idx, best, second
+
 
+def sums_of(x: np.ndarray, idx: np.ndarray, k: int) -> np.ndarray:
+    return np.stack([np.bincount(idx, column, k) for column in x.T], axis=1)
 
-def step_stats(points: DataFrame, cols: Sequence[str], centroid_sets: list[np.ndarray]) -> StepStats:
+
+def step_stats(points: DataFrame, cols: Sequence[str], centroid_sets: list[np.ndarray], border_points: int = 0) -> StepStats:
+    """One pass over the points; each task returns up to ``border_points`` points near a border for each run."""
     spark = points.sparkSession
     bc = spark.sparkContext.broadcast(centroid_sets)
     cols = list(cols)
@@ -49,41 +72,57 @@ def step_stats(points: DataFrame, cols: Sequence[str], centroid_sets: list[np.nd
         counts = [np.zeros(len(c)) for c in sets]
         cost = np.zeros(len(sets))
         far = [np.zeros((0, dim + 1)) for _ in sets]
+        border = [np.zeros((0, dim + 1)) for _ in sets]
+        reach = np.full(len(sets), np.inf)
         n = 0
         for pdf in batches:
             if not len(pdf):
                 continue
-            x = _to_matrix(pdf, cols)
+            x = np.asfortranarray(_to_matrix(pdf, cols))
             n += len(x)
             for r, c in enumerate(sets):
-                idx, d2 = nearest(x, c)
-                np.add.at(sums[r], idx, x)
+                idx, d2, second = two_nearest(x, c)
+                sums[r] += sums_of(x, idx, len(c))
                 counts[r] += np.bincount(idx, minlength=len(c))
                 cost[r] += d2.sum()
-                top = np.argsort(-d2, kind="stable")[: len(c)]
-                cand = np.vstack([far[r], np.column_stack([x[top], d2[top]])])
-                far[r] = cand[np.argsort(-cand[:, -1], kind="stable")[: len(c)]]
-        yield pd.DataFrame({"blob": [pickle_dumps((sums, counts, cost, far, n))]})
+                top = np.flatnonzero(d2 > far[r][-1, -1]) if len(far[r]) == len(c) else np.arange(len(x))
+                if len(top):
+                    cand = np.vstack([far[r], np.column_stack([x[top], d2[top]])])
+                    far[r] = cand[np.argsort(-cand[:, -1], kind="stable")[: len(c)]]
+                if border_points:
+                    # A point keeps its centroid while none moves by half the difference of its two distances.
+                    margin = (np.sqrt(second) - np.sqrt(d2)) / 2
+                    near = np.flatnonzero(margin < reach[r])
+                    cand = np.vstack([border[r], np.column_stack([x[near], margin[near]])])
+                    if len(cand) > border_points:
+                        cand = cand[np.argpartition(cand[:, -1], border_points)]
+                        reach[r] = cand[border_points, -1]
+                    border[r] = cand[:border_points]
+        far, border = [f.copy() for f in far], [b[:, :-1].copy() for b in border]
+        yield pd.DataFrame({"blob": [pickle_dumps((sums, counts, cost, far, n, border, reach))]})
 
     parts = points.select(*cols).mapInPandas(task, "blob binary").collect()
     bc.unpersist()
     total = None
     for r in parts:
-        sums, counts, cost, far, n = pickle_loads(r["blob"])
+        sums, counts, cost, far, n, border, reach = pickle_loads(r["blob"])
         if total is None:
-            total = StepStats(sums, counts, cost, far, n)
+            total = StepStats(sums, counts, cost, far, n, border, reach)
             continue
         for i in range(len(sums)):
             total.sums[i] += sums[i]
             total.counts[i] += counts[i]
             cand = np.vstack([total.far[i], far[i]])
             total.far[i] = cand[np.argsort(-cand[:, -1], kind="stable")[: len(sums[i])]]
+            total.border[i] = np.vstack([total.border[i], border[i]])
+        total.reach = np.minimum(total.reach, reach)
         total.cost += cost
         total.n += n
     if total is None:
         k_dims = [c.shape for c in centroid_sets]
         total = StepStats([np.zeros(s) for s in k_dims], [np.zeros(s[0]) for s in k_dims],
-                          np.zeros(len(centroid_sets)), [np.zeros((0, dim + 1)) for _ in centroid_sets], 0)
+                          np.zeros(len(centroid_sets)), [np.zeros((0, dim + 1)) for _ in centroid_sets], 0,
+                          [np.zeros((0, dim)) for _ in centroid_sets], np.full(len(centroid_sets), np.inf))
     return total
 
 
@@ -106,6 +145,26 @@ def moved(stats: StepStats, run: int, old: np.ndarray) -> np.ndarray:
     return new
 
 
+def steps_within_reach(stats: StepStats, run: int, start: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Lloyd steps from ``start`` for as long as only border points can change sides: (centroids, whether they rest)."""
+    x, k = stats.border[run], len(start)
+    idx = two_nearest(x, start)[0]
+    inner_sums, inner_counts = stats.sums[run] - sums_of(x, idx, k), stats.counts[run] - np.bincount(idx, minlength=k)
+    current = start
+    # The margin allows for rounding in the distances.
+    while current is start or np.sqrt(((current - start) ** 2).sum(axis=1)).max() < stats.reach[run] * (1 - 1e-6) - 1e-9:
+        idx = two_nearest(x, current)[0]
+        counts = inner_counts + np.bincount(idx, minlength=k)
+        if not counts.all():
+            break
+        new = (inner_sums + sums_of(x, idx, k)) / counts[:, None]
+        # A point that changes sides moves a mean by far more than sums differ by rounding.
+        if np.allclose(new, current, rtol=1e-13, atol=1e-13):
+            return new, True
+        current = new
+    return current, False
+
+
 def lloyd_until_cost_stops(points: DataFrame, cols, init: np.ndarray, max_steps: int = 20):
     """Iterate: assign, J_i = mean squared distance; stop when J_i >= J_(i-1) (keeping the centroids
     used in step i), else move the centroids; after ``max_steps`` keep the moved centroids."""
@@ -145,16 +204,19 @@ def lloyd_runs_to_fixed_point(points: DataFrame, cols, inits: list[np.ndarray],
     """:func:`lloyd_to_fixed_point` for several runs (any k each) sharing every pass over the points."""
     current = [c.copy() for c in inits]
     done = [False] * len(inits)
+    border_points = max(LEAST_BORDER_POINTS, BORDER_POINTS // points.rdd.getNumPartitions())
     for _ in range(max_steps):
         active = [i for i, d in enumerate(done) if not d]
         if not active:
             break
-        stats = step_stats(points, cols, [current[i] for i in active])
+        stats = step_stats(points, cols, [current[i] for i in active], border_points)
         for j, i in enumerate(active):
             c = current[i]
-            new = moved(stats, j, c)
             empty = np.where(stats.counts[j] == 0)[0]
-            if len(empty):
+            if not len(empty):
+                current[i], done[i] = steps_within_reach(stats, j, c)
+            else:
+                new = moved(stats, j, c)
                 far = stats.far[j]
                 used = 0
                 for e in empty:
@@ -163,9 +225,7 @@ def lloyd_runs_to_fixed_point(points: DataFrame, cols, inits: list[np.ndarray],
                     if used < len(far):
                         new[e] = far[used, :-1]
                         used += 1
-            if np.array_equal(new, c):
-                done[i] = True
-            else:
+                done[i] = np.array_equal(new, c)
                 current[i] = new
     if not all(done):
         raise RuntimeError(f"the centroids still moved after {max_steps} steps")

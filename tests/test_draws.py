@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from quarry.operators import bootstrap
+from quarry.operators import bootstrap, kmeans
 from quarry.operators.kmeans import drawn_starts
 from quarry.operators.tfidf import candidate_pairs, term_index, top_partners
 
@@ -59,3 +59,23 @@ def test_common_terms_are_skipped_and_lists_are_exact(spark):
         order = np.lexsort((np.arange(n), -cosine[a].round(10)))[:4]
         assert [lists[a, k + 1][0] for k in range(4)] == order.tolist()
         assert np.allclose([lists[a, k + 1][1] for k in range(4)], cosine[a][order])
+
+
+def test_clusters_come_to_rest_in_few_passes(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.random((20_000, 2))
+    points = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b"])).repartition(3).cache()
+    passes = []
+    one_pass = kmeans.step_stats
+    monkeypatch.setattr(kmeans, "step_stats", lambda *args: passes.append(1) or one_pass(*args))
+    monkeypatch.setattr(kmeans, "BORDER_POINTS", 6_000)
+    found = kmeans.lloyd_to_fixed_point(points, ["a", "b"], x[:6])
+    current, steps = x[:6], 0
+    while True:
+        side = ((x[:, None] - current) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([x[side == i].mean(axis=0) for i in range(6)])
+        if np.allclose(new, current, rtol=0, atol=1e-12):
+            break
+        current, steps = new, steps + 1
+    assert np.allclose(found, current, rtol=0, atol=1e-9)
+    assert steps > 30 and len(passes) < steps / 2
