@@ -27,6 +27,8 @@ SEED = 42
 DBSCAN_EPS = 0.5
 DBSCAN_MIN_SAMPLES = 4
 ELBOW_KS = range(1, 11)
+# A pass compares each point with the centroids of many runs, so tasks are small: about 50,000 points.
+BYTES_PER_TASK = 1 << 20
 
 
 def passenger_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def kmeans_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_best_of_n(spark: SparkSession, data_dir: str, runs: int = RESTARTS) -> DataFrame:
     """Best of ``runs`` restarts from distinct seeded starts; all runs share every pass. The reported
     centroids, assignment and cost are those of the single best run, re-derived consistently."""
-    points = compact(passenger_points(spark, data_dir))
+    points = compact(passenger_points(spark, data_dir), BYTES_PER_TASK)
     starts = [s for s in km.drawn_starts(points, COLS, K, runs, SEED) if len(s) == K]
     finals = km.lloyd_runs_until_cost_stops(points, COLS, starts, MAX_STEPS)
     stats = km.step_stats(points, COLS, finals)
@@ -100,7 +102,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = compact(passenger_points(spark, data_dir))
+    points = compact(passenger_points(spark, data_dir), BYTES_PER_TASK)
     ks = list(ELBOW_KS)
     # Every k is a separate seeded run; all runs share each pass over the points.
     starts = [km.seeded_distinct_starts(points, COLS, k, SEED) for k in ks]
