@@ -7,6 +7,7 @@ import pytest
 
 from conftest import data_dir
 from quarry.plans import clustering, glyphs, survival
+from quarry.session import compact
 
 FOLDER = "sf0.01"
 
@@ -164,3 +165,12 @@ def test_customer_segments_invariants(spark):
     c = cents.reindex(range(lab.max() + 1)).to_numpy()
     d2 = ((x[:, None, :] - c[None]) ** 2).sum(axis=2)
     assert np.all(d2[np.arange(len(x)), lab] <= np.nanmin(d2, axis=1) * (1 + 1e-9) + 1e-12)
+
+
+def test_few_rows_that_take_long_are_spread_over_all_cores(spark):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("id", "id * 0.5D as x", "id * 0.25D as y", "id * 0.1D as z")
+    spread = compact(rows, spread_by="id")
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread.agg({"id": "sum"}).first()[0] == 200_000 * 199_999 // 2
+    # A few rows stay in one task.
+    assert compact(rows.limit(100), spread_by="id").rdd.getNumPartitions() == 1
