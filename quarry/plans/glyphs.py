@@ -7,6 +7,8 @@ work: MLlib's multinomial logistic regression, and NumPy networks evaluated per
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -24,7 +26,7 @@ N_CLASSES = 26
 LETTERS = [chr(ord("A") + i) for i in range(N_CLASSES)]
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
-# Images that one task ranks for the split, about 16 MB.
+# Images that one task ranks for the split, and that are kept together for training: about 16 MB.
 IMAGES_PER_BUCKET = 5_000
 BATCH_SIZE = 32
 EPOCHS = 10
@@ -100,7 +102,10 @@ class _Prepared:
     """Cleaned, split glyphs cached for training and scoring."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        split = split_glyphs(read_clean(spark, data_dir))
+        clean = read_clean(spark, data_dir)
+        # The split leaves some partitions with many images and most with none; merging those would give uneven tasks.
+        parts = max(1, math.ceil(clean.count() / IMAGES_PER_BUCKET))
+        split = split_glyphs(clean).repartition(parts, "glyph_id")
         self.train = compact(split.where(F.col("split") == "train"))
         self.test = compact(split.where(F.col("split") == "test"))
         self.n_train = self.train.count()

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from quarry.plans import clustering, glyphs, survival
@@ -174,3 +175,11 @@ def test_few_rows_that_take_long_are_spread_over_all_cores(spark):
     assert spread.agg({"id": "sum"}).first()[0] == 200_000 * 199_999 // 2
     # A few rows stay in one task.
     assert compact(rows.limit(100), spread_by="id").rdd.getNumPartitions() == 1
+
+
+def test_images_are_dealt_evenly_over_training_tasks(spark, tmp_path):
+    images = spark.range(40_000).selectExpr("id as glyph_id", "int(id % 26) as label", "array_repeat(int(id % 256), 784) as pixels")
+    images.write.parquet(str(tmp_path / "glyphs.parquet"))
+    train = glyphs._Prepared(spark, str(tmp_path)).train
+    sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 32_000 and max(sizes) < 1.5 * 32_000 / train.rdd.getNumPartitions()
